@@ -48,17 +48,20 @@ def finite_number(text: Column | str) -> Column:
     """The number in a text field, or null unless it is a finite decimal.
 
     Surrounding spaces are ignored. ``NaN``, infinities, thousands or decimal
-    commas and anything else that is not a plain decimal give null.
+    commas and anything else that is not a plain decimal give null. The
+    pattern is tested once per value and the cast is shared, so the check
+    costs little more than the cast itself.
     """
     t = F.trim(_col(text))
-    value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_POSITIVE_INFINITY), value)
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(_POSITIVE_INFINITY)), value)
 
 
 def number_in_range(text: Column | str, low: float, high: float) -> Column:
     """A finite number within ``[low, high]`` (inclusive), else null."""
-    value = finite_number(text)
-    return F.when(value.between(low, high), value)
+    t = F.trim(_col(text))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (value >= F.lit(low)) & (value <= F.lit(high)), value)
 
 
 def number_or_zero(text: Column | str) -> Column:

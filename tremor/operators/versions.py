@@ -6,8 +6,8 @@ instant (milliseconds kept; an unreadable ``updated`` counts as oldest),
 ties going to the later ``fetched_at`` and then the greater
 ``export_file``. Rows equal in every column are one version. Any further
 tie is broken on the remaining columns, so the choice never depends on the
-order rows arrive in, and merging the same or older versions again changes
-nothing.
+order rows arrive in (values are preferred to nulls), and merging the same
+or older versions again changes nothing.
 
 The choice is ``row_number() == 1`` over a window per id. Spark plans that
 as a group limit that also runs before the shuffle, so each task ships at
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tremor.functions.parsing import export_instant
 from tremor.schema import CATALOG_COLUMNS, VERSIONED_COLUMNS
-from tremor.sources.exports import typed_event_columns
+from tremor.sources.exports import accepted, parsed_catalog
 
 # Order of preference among versions of one id, most preferred first.
 _TIE_BREAK = [c for c in CATALOG_COLUMNS if c != "id"]
@@ -33,18 +33,12 @@ def versioned_rows(raw: DataFrame) -> DataFrame:
     ``updated`` is the parsed revision instant (null when it does not read);
     ``export_file`` and ``fetched_at`` say where the row came from.
     """
-    cols = typed_event_columns()
-    typed = raw.select(
-        *(cols[c].alias(c) for c in CATALOG_COLUMNS),
-        export_instant("updated", keep_millis=True).alias("updated"),
-        "export_file",
-        "fetched_at",
+    typed = parsed_catalog(
+        raw,
+        extra=[F.col("export_file"), F.col("fetched_at")],
+        extra_parsed=[export_instant("updated", keep_millis=True).alias("updated")],
     )
-    accepted = (
-        F.col("event_time").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-        & F.col("magnitude").isNotNull() & F.col("depth_km").isNotNull()
-    )
-    return typed.where(accepted)
+    return typed.where(accepted()).select(*VERSIONED_COLUMNS)
 
 
 def version_order() -> list:
@@ -52,7 +46,7 @@ def version_order() -> list:
     return (
         [F.col("updated").desc_nulls_last(), F.col("fetched_at").desc_nulls_last(),
          F.col("export_file").desc_nulls_last()]
-        + [F.col(c).asc_nulls_first() for c in _TIE_BREAK]
+        + [F.col(c).asc_nulls_last() for c in _TIE_BREAK]
     )
 
 

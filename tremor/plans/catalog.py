@@ -20,7 +20,7 @@ from tremor.schema import CATALOG_COLUMNS, NESTED_EVENT_SCHEMA
 from tremor.session import scratch_path, use_utc
 from tremor.sources import exports
 from tremor.sources.lines import parse_export_lines as parse_lines
-from tremor.sources.tables import load_catalog, read_raw_exports, read_table
+from tremor.sources.tables import load_catalog, read_feed_lines, read_raw_exports
 
 # Sample parameters: the busiest area of the catalog and a week of October 2020.
 SAMPLE_POINT = (57.318, -154.902)
@@ -80,13 +80,13 @@ def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def parse_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog rows read from raw text lines by field position (rejected lines left out)."""
     use_utc(spark)
-    return parse_lines(read_table(spark, folder, "feed_lines")).rows
+    return parse_lines(read_feed_lines(spark, folder)).rows
 
 
 def parse_export_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The text lines the positional reader rejects, with their reason."""
     use_utc(spark)
-    return parse_lines(read_table(spark, folder, "feed_lines")).quarantine
+    return parse_lines(read_feed_lines(spark, folder)).quarantine
 
 
 def filter_earthquakes(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,9 +39,14 @@ SMALL_REQUEST_TABLE = 100_000
 
 
 def strongest_first() -> list[Column]:
-    """Total order of matches: magnitude descending, then id, time, latitude, longitude."""
+    """Order of matches: magnitude descending, then id, time, latitude, longitude.
+
+    Rows equal on all of these are interchangeable; the place and scale
+    (values before nulls) then make the order deterministic.
+    """
     return [F.col("magnitude").desc(), F.col("id").asc(), F.col("event_time").asc(),
-            F.col("latitude").asc(), F.col("longitude").asc()]
+            F.col("latitude").asc(), F.col("longitude").asc(),
+            F.col("place").asc_nulls_last(), F.col("mag_type").asc_nulls_last()]
 
 
 def find_earthquakes(catalog: DataFrame, latitude: float, longitude: float, radius_km: float,
@@ -76,7 +81,8 @@ def summarize_matches(matches: DataFrame, keys: list[str]) -> DataFrame:
         matches.join(best.select(*keys, "_top"), keys)
         .where(F.col("magnitude") == F.col("_top"))
         .groupBy(*keys)
-        .agg(F.min(F.struct("id", "event_time", "latitude", "longitude", "place", "magnitude")).alias("_s"))
+        .agg(F.min(F.struct("id", "event_time", "latitude", "longitude", F.col("place").isNull().alias("_np"),
+                            "place", "magnitude")).alias("_s"))
     )
     return best.join(top_rows, keys, "left").select(
         *keys, "n_matches",
@@ -98,7 +104,7 @@ def lookup_summary(spark: SparkSession, folder: str, latitude: float = SAMPLE_LO
     agg = found.agg(
         F.count(F.lit(1)).alias("n_matches"),
         F.min(F.struct((-F.col("magnitude")).alias("neg"), "id", "event_time", "latitude", "longitude",
-                       "place", "magnitude")).alias("_s"),
+                       F.col("place").isNull().alias("_np"), "place", "magnitude")).alias("_s"),
     )
     return agg.select(
         "n_matches", F.col("_s.id").alias("id"), F.col("_s.place").alias("place"),

@@ -57,6 +57,41 @@ def typed_event_columns() -> dict[str, Column]:
     }
 
 
+# Catalog columns that are parsed from text (the others pass through as they are).
+PARSED_COLUMNS = ["event_time", "latitude", "longitude", "magnitude", "depth_km", "mag_error", "depth_error"]
+
+
+def parse_once(df: DataFrame, passthrough: list[Column], parsed: list[Column]) -> DataFrame:
+    """Project ``passthrough`` columns and evaluate every ``parsed`` column once.
+
+    A filter on a parsed column would otherwise be pushed below the
+    projection and evaluate each parse a second time. Producing the parsed
+    values from a one-element ``inline`` keeps such filters above them,
+    while filters on the pass-through columns (the event type, say) still
+    reach the file scan.
+    """
+    return df.select(*passthrough, F.inline(F.array(F.struct(*parsed))))
+
+
+def accepted() -> Column:
+    """A parsed row is accepted when its time, location and magnitude all read."""
+    return (
+        F.col("event_time").isNotNull()
+        & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        & F.col("magnitude").isNotNull() & F.col("depth_km").isNotNull()
+    )
+
+
+def parsed_catalog(raw: DataFrame, extra: list[Column] | None = None,
+                   extra_parsed: list[Column] | None = None) -> DataFrame:
+    """Catalog columns of every raw row (nulls where a field does not read)."""
+    cols = typed_event_columns()
+    passthrough = [F.col("id"), cols["place"].alias("place"), F.col("magType").alias("mag_type"),
+                   F.col("type").alias("event_type"), *(extra or [])]
+    parsed = [cols[c].alias(c) for c in PARSED_COLUMNS] + list(extra_parsed or [])
+    return parse_once(raw, passthrough, parsed)
+
+
 def reject_reason() -> Column:
     """First failing group of a raw export row: time, location, magnitude, else null."""
     cols = typed_event_columns()
@@ -100,13 +135,7 @@ def ingest_exports(raw: DataFrame) -> Ingested:
     column, all as text, plus ``reject_reason``. Both are lazy and share
     one scan plan; write them with :func:`tremor.sources.tables.write_ingest`.
     """
-    cols = typed_event_columns()
-    catalog = (
-        raw.select(*(cols[c].alias(c) for c in CATALOG_COLUMNS))
-        .where(F.col("event_time").isNotNull()
-               & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-               & F.col("magnitude").isNotNull() & F.col("depth_km").isNotNull())
-    )
+    catalog = parsed_catalog(raw).where(accepted()).select(*CATALOG_COLUMNS)
     quarantine = raw.withColumn(REASON, reject_reason()).where(F.col(REASON).isNotNull())
     return Ingested(catalog, quarantine)
 

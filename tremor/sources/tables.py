@@ -34,9 +34,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing raw text is the costly part of every job over raw rows. A table
+    held in one or two large row groups is read by one or two tasks, so a
+    scan with fewer splits than cores is redistributed round-robin first.
+    A large table has far more splits than cores and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The raw export rows (``quake_rows``) of a folder."""
-    return read_table(spark, folder, "quake_rows")
+    return spread_scan(read_table(spark, folder, "quake_rows"))
+
+
+def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw export text lines (``feed_lines``) of a folder."""
+    return spread_scan(read_table(spark, folder, "feed_lines"))
 
 
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
