@@ -37,6 +37,13 @@ def count_by_place(catalog: DataFrame) -> DataFrame:
     return placed_earthquakes(catalog).groupBy("place").agg(F.count(F.lit(1)).alias("n_events"))
 
 
+def daily_place_counts(catalog: DataFrame) -> DataFrame:
+    """``day, place, n_events, max_magnitude`` per UTC day and non-null place, over earthquake rows."""
+    return placed_earthquakes(catalog).groupBy(F.to_date("event_time").alias("day"), "place").agg(
+        F.count(F.lit(1)).alias("n_events"), F.max("magnitude").alias("max_magnitude")
+    )
+
+
 def _number_top(top: DataFrame, order: list) -> DataFrame:
     """Add ``rank`` 1..k to an already limited table of k rows."""
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

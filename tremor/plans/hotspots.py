@@ -44,6 +44,11 @@ def top_places(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     return places.top_places(load_catalog(spark, folder), k)
 
 
+def daily_place_counts_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Earthquake count and largest magnitude per UTC day and place."""
+    return places.daily_place_counts(load_catalog(spark, folder))
+
+
 def rank_hotspots(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     """The k busiest places over the whole catalog with a representative coordinate."""
     return places.rank_hotspots(load_catalog(spark, folder), k)

@@ -284,6 +284,10 @@ firsts AS (
 SELECT t.request_id, CAST(t.rank AS INTEGER) AS rank, t.place, f.latitude, f.longitude, t.n_events
 FROM top t JOIN firsts f ON f.request_id = t.request_id AND f.place = t.place AND f.rn = 1"""
 
+DAILY_PLACE_COUNTS_SQL = f"""WITH {_TYPED}
+SELECT CAST(event_time AS DATE) AS day, place, count(*) AS n_events, max(magnitude) AS max_magnitude
+FROM quakes WHERE place IS NOT NULL GROUP BY ALL"""
+
 ANNUAL_RATE_SQL = f"WITH {_TYPED} SELECT count(*) AS n_events, count(*) / 11.0 AS annual_rate FROM quakes"
 
 FORECAST_PROBABILITY_SQL = f"""WITH {_TYPED},
@@ -471,6 +475,7 @@ REFERENCE_SQL: dict[str, str] = {
     "top_hotspots": TOP_HOTSPOTS_SQL,
     "hotspot_events": HOTSPOT_EVENTS_SQL,
     "batch_hotspots": BATCH_HOTSPOTS_SQL,
+    "daily_place_counts_report": DAILY_PLACE_COUNTS_SQL,
     "annual_rate": ANNUAL_RATE_SQL,
     "forecast_probability": FORECAST_PROBABILITY_SQL,
     "forecast_by_magnitude": FORECAST_BY_MAGNITUDE_SQL,
