@@ -65,10 +65,14 @@ class MagnitudeModel:
     """A fitted magnitude model with what the fit reports."""
 
     pipeline: PipelineModel
-    n_train: int
     objective_history: list[float] = field(default_factory=list)
     total_iterations: int = 0
 
+    @property
+    def n_train(self) -> int:
+        """Training rows (counted on first use: scoring does not need it)."""
+        return int(self.regression.summary.numInstances)
+
     @property
     def regression(self):
         return self.pipeline.stages[-1]
@@ -102,7 +106,6 @@ def fit_magnitude_model(train: DataFrame) -> MagnitudeModel:
     summary = pipeline.stages[-1].summary
     return MagnitudeModel(
         pipeline=pipeline,
-        n_train=int(summary.numInstances),
         objective_history=[float(v) for v in summary.objectiveHistory],
         total_iterations=int(summary.totalIterations),
     )

@@ -76,6 +76,8 @@ def rank_places(quakes: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         .orderBy(*order)
         .limit(k)
     )
+    # The k ranked places are used twice; at most k rows, so they are taken once.
+    top = quakes.sparkSession.createDataFrame(top.collect(), top.schema)
     firsts = (
         placed.select("place", "event_time", "id", "latitude", "longitude")
         .join(F.broadcast(top.select("place", "_first_time")), "place")

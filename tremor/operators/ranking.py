@@ -8,6 +8,11 @@ the order columns, so a large group spreads over many tasks. Each row's
 number is then its position within its task, plus the number of rows of
 its group in earlier tasks. Those counts come from a small table with one
 row per (group, task), and only that table is combined across tasks.
+
+The positions are read twice (for the counts and for the numbers), so the
+sorted, tagged rows are checkpointed once into the session's checkpoint
+folder: both reads then see the same tasks, and a lost executor cannot
+make them disagree.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremor.session import checkpoint_root
+
 _TASK_BITS = 33  # monotonically_increasing_id: task index in the upper bits
 
 
@@ -33,10 +40,12 @@ def number_within_groups(
     """
     ordered = df.orderBy(*[F.col(g).asc() for g in group_cols], *order_cols)
     mid = F.monotonically_increasing_id()
+    checkpoint_root(df.sparkSession)
     tagged = (
         ordered.withColumn("_mid", mid)
         .withColumn("_task", F.shiftright(F.col("_mid"), _TASK_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _TASK_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     spans = tagged.groupBy(*group_cols, "_task").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")

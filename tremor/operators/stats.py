@@ -86,35 +86,49 @@ def spearman_matrix(df: DataFrame, features: list[str]) -> DataFrame:
     return _long_table(df.sparkSession, features, value)
 
 
-APPROX_BUCKETS = 2000
+APPROX_BUCKETS = 1000
 
 
 def approx_spearman_matrix(df: DataFrame, features: list[str], buckets: int = APPROX_BUCKETS,
-                           relative_error: float = 1e-4) -> DataFrame:
+                           relative_error: float = 1e-3) -> DataFrame:
     """Spearman correlations from quantile buckets instead of a full ranking.
 
-    Each feature is cut at approximate quantiles (one pass, a bounded
-    sketch per task), every value is replaced by the average rank of its
-    bucket (exact bucket sizes come from a small aggregate), and the
-    Pearson correlation of those ranks is taken. With ``buckets`` equal-
-    frequency buckets a value's rank moves by at most about n / buckets,
-    which keeps every correlation well within 0.01 of the exact one.
+    Three passes over the rows. (1) Each feature is cut at approximate
+    quantiles (a bounded sketch per task). (2) One aggregate counts the rows
+    of every (feature, bucket); from those at most ``buckets`` counts per
+    feature each bucket gets the average rank of its rows. (3) Every value
+    is replaced by its bucket's rank and the Pearson correlations of the
+    ranks are taken. With equal-frequency buckets a value's rank moves by at
+    most about n / buckets, which keeps every correlation well within 0.01
+    of the exact one.
     """
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.approxQuantile(features, probs, relative_error)
-    ranked = df.select(*features)
+    bucketed = df.select(*features)
     for f, c in zip(features, cuts):
         splits = [float("-inf")] + sorted(set(c)) + [float("inf")]
-        ranked = Bucketizer(splits=splits, inputCol=f, outputCol=f"_b_{f}", handleInvalid="keep").transform(ranked)
+        bucketed = Bucketizer(splits=splits, inputCol=f, outputCol=f"_b_{f}", handleInvalid="keep").transform(bucketed)
+    sizes = (
+        bucketed.select(F.explode(F.array(*[
+            F.struct(F.lit(f).alias("feature"), F.col(f"_b_{f}").cast("int").alias("bucket")) for f in features
+        ])).alias("fb"))
+        .groupBy("fb.feature", "fb.bucket").agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    # At most ``buckets`` sizes per feature: average rank of each bucket, in bucket order.
+    ranks = {}
     for f in features:
-        sizes = ranked.groupBy(f"_b_{f}").agg(F.count(F.lit(1)).alias("_n"))
-        w = Window.orderBy(f"_b_{f}").rowsBetween(Window.unboundedPreceding, -1)
-        mid = sizes.select(
-            f"_b_{f}",
-            (F.coalesce(F.sum("_n").over(w), F.lit(0)) + (F.col("_n") + 1) / 2.0).alias(f"_r_{f}"),
-        )
-        ranked = ranked.join(F.broadcast(mid), f"_b_{f}")
-    return pearson_matrix(ranked.select(*[F.col(f"_r_{f}").alias(f) for f in features]), features)
+        counts = sorted((r.bucket, r.n) for r in sizes if r.feature == f)
+        table, before = {}, 0
+        for bucket, n in counts:
+            table[bucket] = before + (n + 1) / 2.0
+            before += n
+        ranks[f] = [table.get(b, 0.0) for b in range(max(table) + 1)] if table else [0.0]
+    ranked = bucketed.select(*[
+        F.element_at(F.array(*[F.lit(v) for v in ranks[f]]), F.col(f"_b_{f}").cast("int") + 1).alias(f)
+        for f in features
+    ])
+    return pearson_matrix(ranked, features)
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ fit.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,7 +125,15 @@ def approx_spearman_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def model_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """One row gathering the study: split sizes, correlations, model, fit and Durbin-Watson."""
     use_utc(spark)
-    features = _features(spark, folder)
+    # The report makes several passes over the same features: keep them for its duration.
+    features = _features(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _diagnostics(spark, features)
+    finally:
+        features.unpersist()
+
+
+def _diagnostics(spark: SparkSession, features: DataFrame) -> DataFrame:
     train, test = m.train_test_split(features)
     model = m.fit_magnitude_model(train)
     fit_row = m.training_fit(model, train).first()
