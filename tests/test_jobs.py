@@ -198,3 +198,16 @@ def test_core_plans_run_no_python(spark, sf001):
         text = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in text and "ArrowEval" not in text, job.__name__
         assert "NestedLoop" not in text and "Cartesian" not in text, job.__name__
+
+
+def test_merging_exports_into_a_table(spark, odd, tmp_path):
+    raw = read_table(spark, odd, "quake_rows")
+    files = sorted(r.export_file for r in raw.select("export_file").distinct().collect())
+    first = raw.where(F.col("export_file").isin(files[: len(files) // 2]))
+    rest = raw.where(~F.col("export_file").isin(files[: len(files) // 2]))
+    root = str(tmp_path / "current")
+    catalog_jobs.merge_exports_into(spark, rest, root)
+    catalog_jobs.merge_exports_into(spark, first, root)
+    merged = catalog_jobs.merge_exports_into(spark, first, root)
+    whole = latest_versions(versioned_rows(raw))
+    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0

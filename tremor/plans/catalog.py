@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from tremor.operators import filters, shape
 from tremor.operators.quality import ingest_quality_report as quality_report
 from tremor.operators.spatial import with_distance
-from tremor.operators.versions import latest_versions, versioned_rows
+from tremor.operators.versions import latest_versions, merge_versions, versioned_rows
 from tremor.schema import CATALOG_COLUMNS, NESTED_EVENT_SCHEMA
 from tremor.session import scratch_path, use_utc
 from tremor.sources import exports
 from tremor.sources.lines import parse_export_lines as parse_lines
 from tremor.sources.tables import load_catalog, read_feed_lines, read_raw_exports
+from tremor.streaming.jobs import VERSIONED_SCHEMA
+from tremor.streaming.tables import Snapshots
 
 # Sample parameters: the busiest area of the catalog and a week of October 2020.
 SAMPLE_POINT = (57.318, -154.902)
@@ -77,6 +79,23 @@ def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(versioned_rows(_raw(spark, folder)))
 
 
+def merge_exports_into(spark: SparkSession, raw: DataFrame, table_root: str) -> DataFrame:
+    """Merge raw export rows into the current-catalog table kept under ``table_root``.
+
+    New ids are inserted and older versions replaced; versions already held
+    or older change nothing. Each merge writes the complete merged table as
+    a new version next to the previous one (readers take the newest
+    finished version), so a failed merge leaves the table as it was, and
+    running the same merge again gives the same table.
+    """
+    table = Snapshots(table_root, VERSIONED_SCHEMA)
+    held = table.versions(spark)
+    current = table.read(spark)
+    incoming = latest_versions(versioned_rows(raw))
+    table.write(merge_versions(current, incoming), (held[-1] + 1) if held else 0)
+    return table.read(spark)
+
+
 def parse_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog rows read from raw text lines by field position (rejected lines left out)."""
     use_utc(spark)
