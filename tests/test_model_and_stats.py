@@ -49,11 +49,34 @@ def test_model_matches_closed_form(features):
     fitted = m.fit_magnitude_model(train)
     coef, intercept = closed_form(train.toPandas())
     got = np.array([fitted.coefficients[f] for f in m.FEATURES])
-    assert np.allclose(got, coef, rtol=1e-5, atol=1e-9)
-    assert abs(fitted.intercept - intercept) < 1e-6
+    assert np.allclose(got, coef, rtol=1e-9, atol=0.0)
+    assert abs(fitted.intercept - intercept) < 1e-11
     assert fitted.n_train == train.count()
 
 
+def test_mllib_converges_to_the_same_model(features):
+    train, _ = m.train_test_split(features)
+    fitted = m.fit_magnitude_model(train)
+    mllib = m.mllib_fit(train)
+    assert np.allclose(mllib.coefficients.toArray(), [fitted.coefficients[f] for f in m.FEATURES], rtol=1e-4)
+    assert abs(mllib.intercept - fitted.intercept) < 1e-6
+    assert len(mllib.summary.objectiveHistory) >= 1
+
+
+def test_saved_model_scores_the_same(spark, features, tmp_path):
+    train, test = m.train_test_split(features)
+    fitted = m.fit_magnitude_model(train)
+    fitted.save(spark, str(tmp_path / "model"))
+    loaded = m.load_magnitude_model(spark, str(tmp_path / "model"))
+    a = m.score(fitted, test).select("prediction").collect()
+    b = m.score(loaded, test).select("prediction").collect()
+    assert a == b
+    row = test.first()
+    expected = (fitted.intercept + fitted.coefficients["latitude"] * row.latitude
+                + fitted.coefficients["longitude"] * row.longitude + fitted.coefficients["depth_km"] * row.depth_km)
+    assert m.score(fitted, test.limit(1)).first().prediction == expected
+
+
 def test_training_fit_and_residual_checks(features):
     train, test = m.train_test_split(features)
     fitted = m.fit_magnitude_model(train)

@@ -65,14 +65,20 @@ def _coefficient_row(spark: SparkSession, model: m.MagnitudeModel) -> DataFrame:
 def fit_magnitude_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Fit, save the model, and return its coefficients, intercept and training row count."""
     model, _, _ = fit(spark, folder)
-    model.save(model_path or scratch_path(spark, "magnitude-model"))
+    model.save(spark, model_path or scratch_path(spark, "magnitude-model"))
     return _coefficient_row(spark, model)
 
 
 def model_convergence_history(spark: SparkSession, folder: str) -> DataFrame:
-    """``iteration, objective`` for every iteration of the fit, and the iteration count."""
-    model, _, _ = fit(spark, folder)
-    rows = [(i, float(v), model.total_iterations) for i, v in enumerate(model.objective_history)]
+    """``iteration, objective`` of MLlib's iterative fit of the same model, and its iteration count.
+
+    The closed-form fit has no iterations; this reports how MLlib's solver
+    converges to the same coefficients on the same training rows.
+    """
+    train, _ = m.train_test_split(_features(spark, folder))
+    summary = m.mllib_fit(train).summary
+    total = int(summary.totalIterations)
+    rows = [(i, float(v), total) for i, v in enumerate(summary.objectiveHistory)]
     schema = "iteration int, objective double, total_iterations int"
     return spark.createDataFrame(rows, schema)
 
@@ -178,7 +184,7 @@ def batch_predict_magnitude(spark: SparkSession, folder: str, model_path: str |
     """Score every valid point of ``magnitude_points`` with one saved fit of the model."""
     model, _, _ = fit(spark, folder)
     path = model_path or scratch_path(spark, "magnitude-model")
-    model.save(path)
-    saved = m.load_magnitude_model(path)
+    model.save(spark, path)
+    saved = m.load_magnitude_model(spark, path)
     points = valid_requests(read_table(spark, folder, "magnitude_points"), magnitude_point_rules())
     return m.score(saved, points).select("request_id", "latitude", "longitude", "depth_km", "prediction")
