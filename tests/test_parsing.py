@@ -181,7 +181,7 @@ def test_positional_line_reader_keeps_the_field_shift(spark):
     reasons = {r.line_no: r.reject_reason for r in parsed.quarantine.collect()}
     assert reasons[1] == "time"  # header
     assert reasons[len(rows)] == "tokens" and reasons[len(rows) - 1] == "tokens"
-    # One comma in the place: the original reader's positions; errors shifted by one field.
+    # One comma in the place: fields at their fixed positions; errors shifted by one field.
     assert got["r01"].place == "Alpha" and got["r01"].event_type == "earthquake"
     assert got["r01"].mag_error == 3.2 and got["r01"].depth_error == 5.1
     # No comma: the type is read from the wrong field; no 'of ' cuts two characters.

@@ -1,7 +1,7 @@
 """The linear model of magnitude on latitude, longitude and depth.
 
-The model is the elastic-net least-squares fit of the original study
-(regularization 0.001, L1 share 0.0001, standardized features, intercept).
+The model is an elastic-net least-squares fit (regularization 0.001, L1
+share 0.0001, standardized features, intercept).
 With three features its solution has a closed form in the features' means,
 variances and covariances, so fitting is one distributed aggregation
 (numerically stable, mergeable ``var_pop``/``covar_pop``) followed by a 3x3
@@ -33,7 +33,7 @@ from tremor.operators.filters import filter_earthquakes
 FEATURES = ["latitude", "longitude", "depth_km"]
 LABEL = "magnitude"
 
-# Settings of the regression, as in the original study.
+# Settings of the regression: regularization, L1 share, and the iteration limits of the MLlib fit.
 REG_PARAM = 0.001
 ELASTIC_NET_PARAM = 0.0001
 MAX_ITER = 100

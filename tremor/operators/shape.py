@@ -9,7 +9,7 @@ from tremor.functions.text import number_text, text_or_null, utc_time_text
 
 
 def nest_events(catalog: DataFrame) -> DataFrame:
-    """Catalog rows as nested records with the original field names.
+    """Catalog rows as nested event records with the export data model's field names.
 
     ``datetime`` holds the UTC calendar fields of ``event_time``,
     ``location`` the coordinates and place key, ``magnitude`` the magnitude,

@@ -151,7 +151,7 @@ def sort_by_magnitude(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nest_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog rows as nested records with the original field names."""
+    """Catalog rows as nested event records (``datetime``, ``location``, ``magnitude`` parts)."""
     return shape.nest_events(_catalog(spark, folder))
 
 

@@ -49,7 +49,7 @@ CATALOG_SCHEMA = T.StructType([
 # Columns of the current catalog, which also records the chosen version.
 VERSIONED_COLUMNS = CATALOG_COLUMNS + ["updated", "export_file", "fetched_at"]
 
-# The nested event record, with the field names of the original data model.
+# The nested event record: datetime, location and magnitude parts, camel-case field names.
 NESTED_EVENT_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("datetime", T.StructType([
