@@ -140,3 +140,32 @@ def test_text_line_stream(spark, odd, tmp_path):
     batch = parse_export_lines(read_table(spark, odd, "feed_lines"))
     assert same(rows, batch.rows)
     assert same(quarantine, batch.quarantine)
+
+
+def test_replayed_batches_do_not_add_rows(spark, tmp_path):
+    from tremor.streaming.tables import BatchFolders, Snapshots
+
+    schema = jobs.PLACE_COUNT_SCHEMA
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    folders = BatchFolders(str(tmp_path / "append"), schema)
+    folders.write(rows, 0)
+    folders.write(rows, 1)
+    folders.write(rows, 1)  # the same batch written again after a restart
+    assert folders.read(spark).count() == 4
+    snaps = Snapshots(str(tmp_path / "snap"), schema)
+    snaps.write(rows, 0)
+    snaps.write(rows.where("place = 'a'"), 1)
+    snaps.write(rows.where("place = 'a'"), 1)
+    assert snaps.versions(spark) == [0, 1]
+    assert [r.place for r in snaps.read(spark).collect()] == ["a"]
+    assert snaps.latest_before(spark, 1).count() == 2
+    assert BatchFolders(str(tmp_path / "none"), schema).read(spark).count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from tremor.cli import JOBS, main
+
+    assert "batch_forecast" in JOBS and "historical_lookup" in JOBS
+    out = str(tmp_path / "forecast")
+    assert main(["batch_forecast", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == forecast.batch_forecast(spark, sf0001).count()
