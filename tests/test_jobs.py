@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -211,3 +212,43 @@ def test_merging_exports_into_a_table(spark, odd, tmp_path):
     merged = catalog_jobs.merge_exports_into(spark, first, root)
     whole = latest_versions(versioned_rows(raw))
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+
+
+def _tiny_catalog(spark):
+    rows = [
+        ("e1", dt.datetime(2015, 1, 1, 0, 0, 1), 10.0, 20.0, "Alpha", 3.0, "ml", 5.0, 0.0, 0.0, "earthquake"),
+        ("e2", dt.datetime(2015, 1, 2, 0, 0, 1), 10.1, 20.1, "Beta", 4.5, "mb", 5.0, 0.0, 0.0, "earthquake"),
+        ("e3", dt.datetime(2015, 1, 3, 0, 0, 1), 10.1, 20.1, "Beta", 2.0, "mb", 5.0, 0.0, 0.0, "Earthquake"),
+        ("e4", dt.datetime(2015, 1, 4, 0, 0, 1), 10.2, 20.2, None, 5.0, "mb", 5.0, 0.0, 0.0, "earthquake"),
+    ]
+    return spark.createDataFrame(rows, "id string, event_time timestamp, latitude double, longitude double, "
+                                       "place string, magnitude double, mag_type string, depth_km double, "
+                                       "mag_error double, depth_error double, event_type string")
+
+
+def test_short_rankings_and_empty_results(spark):
+    cat = _tiny_catalog(spark)
+    top = places.top_places(cat, 10).collect()
+    assert [(r.rank, r.place, r.n_events) for r in top] == [(1, "Alpha", 1), (2, "Beta", 1)]
+    assert places.rank_hotspots(cat.where("false"), 10).count() == 0
+    found = lookup.find_earthquakes(cat, -40.0, 100.0, 10.0, dt.date(2010, 1, 1), dt.date(2020, 1, 1))
+    assert found.count() == 0
+
+
+def test_rates_and_zero_probability(spark):
+    from tremor.operators.forecast import annual_rate, count_in_circle, exceedance_probability
+
+    cat = _tiny_catalog(spark)
+    row = annual_rate(cat, catalog_years=10.0).first()
+    assert row.n_events == 3 and abs(row.annual_rate - 0.3) < 1e-12
+    assert annual_rate(cat.where("false")).first().n_events == 0
+    none = exceedance_probability(count_in_circle(cat, -40.0, 100.0, 50.0, 2.5), 5).first()
+    assert none.n_events == 0 and none.probability == 0.0
+    some = exceedance_probability(count_in_circle(cat, 10.0, 20.0, 50.0, 4.0), 5).first()
+    assert some.n_events == 2
+    assert abs(some.probability - (1 - math.exp(-(2 / 11.0) * 5))) < 1e-12
+
+
+def test_top_places_is_a_top_k_plan(spark):
+    plan = places.top_places(_tiny_catalog(spark), 10)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject(limit=10" in plan

@@ -96,7 +96,11 @@ def test_counts_hotspots_and_current_catalog_streams(spark, odd_exports, tmp_pat
     assert same(jobs.read_table(spark, f"{work}/counts", jobs.PLACE_COUNT_SCHEMA), places.count_by_place(catalog))
     assert same(jobs.read_table(spark, f"{work}/daily", jobs.DAILY_COUNT_SCHEMA), places.daily_place_counts(catalog))
     assert same(jobs.read_table(spark, f"{work}/top", jobs.HOTSPOT_SCHEMA), places.rank_hotspots(catalog))
-    assert same(jobs.read_current_catalog(spark, f"{work}/versions"), latest_versions(versioned_rows(raw)))
+    expected = latest_versions(versioned_rows(raw))
+    assert same(jobs.read_current_catalog(spark, f"{work}/versions"), expected)
+    covered = jobs.compact_current_catalog(spark, f"{work}/versions")
+    assert covered is not None and jobs.compact_current_catalog(spark, f"{work}/versions") == covered
+    assert same(jobs.read_current_catalog(spark, f"{work}/versions"), expected)
 
 
 def test_forecast_and_alert_streams(spark, odd, odd_exports, tmp_path):
@@ -169,3 +173,22 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     out = str(tmp_path / "forecast")
     assert main(["batch_forecast", sf0001, out]) == 0
     assert spark.read.parquet(out).count() == forecast.batch_forecast(spark, sf0001).count()
+
+
+def test_compaction_then_later_batches(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tremor.streaming.tables import BatchFolders
+
+    raw = read_table(spark, odd, "quake_rows")
+    files = sorted(r.export_file for r in raw.select("export_file").distinct().collect())
+    first = raw.where(F.col("export_file").isin(files[: len(files) // 2]))
+    rest = raw.where(~F.col("export_file").isin(files[: len(files) // 2]))
+    root = str(tmp_path / "versions")
+    out = BatchFolders(root, jobs.VERSIONED_SCHEMA)
+    out.write(latest_versions(versioned_rows(rest)), 0)
+    assert jobs.compact_current_catalog(spark, root) == 0
+    out.write(latest_versions(versioned_rows(first)), 1)
+    assert same(jobs.read_current_catalog(spark, root), latest_versions(versioned_rows(raw)))
+    assert jobs.compact_current_catalog(spark, root) == 1
+    assert same(jobs.read_current_catalog(spark, root), latest_versions(versioned_rows(raw)))

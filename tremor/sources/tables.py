@@ -34,18 +34,36 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Raw export bytes per task when a small scan is spread out.
+SPREAD_BYTES_PER_TASK = 1 << 20
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads (listed by the file system, not read)."""
+    sc = df.sparkSession.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     Parsing raw text is the costly part of every job over raw rows. A table
-    held in one or two large row groups is read by one or two tasks, so a
-    scan with fewer splits than cores is redistributed round-robin first.
-    A large table has far more splits than cores and is left alone.
+    held in one or two large row groups is read by one or two tasks, so such
+    a scan is redistributed round-robin over up to one task per core, about
+    one task per MB of input. A large table has far more splits than cores
+    and is left alone; a tiny one is not worth a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
+        return df
+    tasks = min(cores, -(-_input_bytes(df) // SPREAD_BYTES_PER_TASK))
+    return df.repartition(tasks) if tasks > splits else df
 
 
 def read_raw_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ from tremor.operators.versions import latest_versions, versioned_rows
 from tremor.schema import CATALOG_SCHEMA, RAW_EXPORT_SCHEMA, VERSIONED_COLUMNS
 from tremor.sources.exports import REASON, ingest_exports
 from tremor.sources.lines import PARSED_COLUMNS, parse_export_lines
-from tremor.streaming.tables import BatchFolders, Snapshots
+from tremor.streaming.tables import BASE_COLUMN, BatchFolders, Snapshots, latest_base
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -182,8 +182,40 @@ def start_upsert_catalog(raw_stream: DataFrame, versions_root: str, checkpoint:
 
 
 def read_current_catalog(spark: SparkSession, versions_root: str) -> DataFrame:
-    """The current catalog: the newest version of each id over all batches."""
-    return latest_versions(BatchFolders(versions_root, VERSIONED_SCHEMA).read(spark)).select(*VERSIONED_COLUMNS)
+    """The current catalog: the newest version of each id over the compacted base and later batches."""
+    base = latest_base(spark, versions_root)
+    batches = BatchFolders(versions_root, VERSIONED_SCHEMA)
+    if base is None:
+        versions = batches.read(spark)
+    else:
+        held = spark.read.schema(VERSIONED_SCHEMA).parquet(base[1])
+        versions = held.unionByName(batches.read(spark, after=base[0]))
+    return latest_versions(versions).select(*VERSIONED_COLUMNS)
+
+
+def compact_current_catalog(spark: SparkSession, versions_root: str) -> int | None:
+    """Write the resolved current catalog as a new base covering every batch so far.
+
+    Reads then start from the base and only resolve the batches written
+    after it, so their cost stops growing with the number of batches. Older
+    folders are left in place; the newest finished base wins. Returns the
+    last batch id the base covers (None when there is nothing to compact).
+    """
+    batches = BatchFolders(versions_root, VERSIONED_SCHEMA)
+    ids = batches.batch_ids(spark)
+    if not ids:
+        return None
+    last = ids[-1]
+    base = latest_base(spark, versions_root)
+    if base is not None and base[0] >= last:
+        return base[0]
+    versions = batches.read(spark, after=base[0] if base else -1, upto=last)
+    if base is not None:
+        versions = spark.read.schema(VERSIONED_SCHEMA).parquet(base[1]).unionByName(versions)
+    latest_versions(versions).select(*VERSIONED_COLUMNS).write.mode("overwrite").parquet(
+        f"{versions_root.rstrip('/')}/{BASE_COLUMN}={last}"
+    )
+    return last
 
 
 # ---------------------------------------------------------------------------
