@@ -163,6 +163,15 @@ def test_csv_reader_binds_by_name_and_honours_quotes(spark, tmp_path):
     assert got["r13"].place == "Alpha"
 
 
+def test_read_catalog_splits_csv_rows(spark, tmp_path):
+    from tremor.sources.exports import read_catalog
+
+    path = tmp_path / "dirty.csv"
+    path.write_text(DIRTY_CSV, encoding="utf-8")
+    ingested = read_catalog(spark, str(path))
+    assert ingested.catalog.count() == 8 and ingested.quarantine.count() == 5
+
+
 def test_csv_reader_requires_columns(spark, tmp_path):
     path = tmp_path / "short.csv"
     path.write_text("time,latitude\n2020-10-31T23:59:59.880Z,1.0\n", encoding="utf-8")

@@ -72,6 +72,15 @@ def test_ingest_stream_is_exact_after_restart(spark, odd_exports, tmp_path):
     assert same(quarantine, batch.quarantine)
 
 
+def test_quality_report_stream(spark, odd_exports, tmp_path):
+    from tremor.operators.quality import ingest_quality_report
+
+    raw, pdf, files = odd_exports
+    work = str(tmp_path)
+    run_in_two_legs(spark, pdf, files, work, lambda s, c: jobs.start_quality_report(s, f"{work}/quality", c))
+    assert same(jobs.read_quality_report(spark, f"{work}/quality"), ingest_quality_report(raw))
+
+
 def test_counts_hotspots_and_current_catalog_streams(spark, odd_exports, tmp_path):
     raw, pdf, files = odd_exports
     work = str(tmp_path)

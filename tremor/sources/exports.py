@@ -173,3 +173,8 @@ def read_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_name").alias("export_file"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
     )
+
+
+def read_catalog(spark: SparkSession, paths: str | list[str]) -> Ingested:
+    """Read export CSV files into the typed catalog and the quarantine of rows that fail."""
+    return ingest_exports(read_export_csv(spark, paths))

@@ -7,8 +7,8 @@ aggregation state live in the checkpoint, so a stopped job resumes where it
 stopped; outputs are written per batch id (see :mod:`tremor.streaming.tables`),
 so a replayed batch never adds a row twice.
 
-* Row outputs (catalog, quarantine, parsed lines, alerts) are appended one
-  folder per batch.
+* Row outputs (catalog, quarantine, parsed lines, alerts, per-file quality
+  reports) are appended one folder per batch.
 * Counts (per place, per day and place, per forecast request) are
   streaming aggregations with no watermark: a late row still updates its
   old day. The per-day table is merged with the rows each batch updates;
@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremor.operators import filters
 from tremor.operators.forecast import exceedance_probability
+from tremor.operators.quality import ingest_quality_report
 from tremor.operators.spatial import join_circles
 from tremor.operators.versions import latest_versions, versioned_rows
 from tremor.schema import CATALOG_SCHEMA, RAW_EXPORT_SCHEMA, VERSIONED_COLUMNS
@@ -118,6 +119,32 @@ def read_ingested(spark: SparkSession, catalog_root: str, quarantine_root: str)
             BatchFolders(quarantine_root, QUARANTINE_SCHEMA).read(spark))
 
 
+QUALITY_SCHEMA = T.StructType([
+    T.StructField("export_file", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("n_rows", T.LongType()), T.StructField("n_accepted", T.LongType()),
+    T.StructField("n_bad_time", T.LongType()), T.StructField("n_bad_location", T.LongType()),
+    T.StructField("n_bad_magnitude", T.LongType()), T.StructField("n_repeated", T.LongType()),
+])
+
+
+def start_quality_report(raw_stream: DataFrame, report_root: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Append the quality report of each batch's export files as they land.
+
+    The file source hands each file to exactly one micro-batch, whole, so a
+    file's report computed from its batch alone is final: only new rows are
+    ever grouped, however large the catalog grows.
+    """
+    out = BatchFolders(report_root, QUALITY_SCHEMA)
+    return _start(raw_stream, lambda batch, batch_id: out.write(ingest_quality_report(batch), batch_id),
+                  checkpoint, trigger)
+
+
+def read_quality_report(spark: SparkSession, report_root: str) -> DataFrame:
+    """The per-file quality report of every export file consumed so far."""
+    return BatchFolders(report_root, QUALITY_SCHEMA).read(spark)
+
+
 def start_parse_lines(line_stream: DataFrame, rows_root: str, quarantine_root: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Parse landing text lines by field position; append rows and quarantined lines."""
