@@ -201,3 +201,40 @@ def test_compaction_then_later_batches(spark, odd, tmp_path):
     assert same(jobs.read_current_catalog(spark, root), latest_versions(versioned_rows(raw)))
     assert jobs.compact_current_catalog(spark, root) == 1
     assert same(jobs.read_current_catalog(spark, root), latest_versions(versioned_rows(raw)))
+
+
+def test_replay_after_a_crash_before_commit(spark, odd_exports, tmp_path):
+    """A batch whose output was written but whose commit was lost is replayed without double counting."""
+    raw, pdf, files = odd_exports
+    work = str(tmp_path)
+    landing = f"{work}/landing"
+
+    def start_all(stream):
+        return [
+            jobs.start_ingest_exports(stream, f"{work}/catalog", f"{work}/quarantine", f"{work}/ck/ingest"),
+            jobs.start_place_counts(stream, f"{work}/counts", f"{work}/ck/counts"),
+            jobs.start_daily_place_counts(stream, f"{work}/daily", f"{work}/ck/daily"),
+        ]
+
+    half = len(files) // 2
+    land(pdf, landing, files[:half])
+    for query in start_all(sources.export_row_stream(spark, landing, files_per_batch=max(1, half // 3))):
+        query.awaitTermination()
+        query.stop()
+    # Crash simulation: forget the last commit of every job, as if the process died after writing.
+    for name in ("ingest", "counts", "daily"):
+        commits = os.path.join(work, "ck", name, "commits")
+        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+        for marker in (str(last), f".{last}.crc"):
+            if os.path.exists(os.path.join(commits, marker)):
+                os.remove(os.path.join(commits, marker))
+    land(pdf, landing, files[half:])
+    for query in start_all(sources.export_row_stream(spark, landing, files_per_batch=max(1, half // 3))):
+        query.awaitTermination()
+        query.stop()
+    batch = ingest_exports(raw)
+    catalog, quarantine = jobs.read_ingested(spark, f"{work}/catalog", f"{work}/quarantine")
+    assert same(catalog, batch.catalog) and same(quarantine, batch.quarantine)
+    assert same(jobs.read_table(spark, f"{work}/counts", jobs.PLACE_COUNT_SCHEMA), places.count_by_place(batch.catalog))
+    assert same(jobs.read_table(spark, f"{work}/daily", jobs.DAILY_COUNT_SCHEMA),
+                places.daily_place_counts(batch.catalog))
