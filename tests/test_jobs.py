@@ -252,3 +252,31 @@ def test_rates_and_zero_probability(spark):
 def test_top_places_is_a_top_k_plan(spark):
     plan = places.top_places(_tiny_catalog(spark), 10)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject(limit=10" in plan
+
+
+def test_range_pieces_cover_each_range_exactly(spark):
+    import calendar
+    import random
+
+    from tremor.plans.hotspots import range_pieces
+
+    rng = random.Random(3)
+    base = dt.date(2010, 1, 1)
+    reqs = []
+    for i in range(300):
+        a = base + dt.timedelta(days=rng.randint(-40, 4100))
+        reqs.append((i, a, a + dt.timedelta(days=rng.choice([0, 1, 5, 27, 28, 30, 31, 59, 60, 365, 1000, 5000]))))
+    reqs += [(1000, dt.date(2016, 2, 1), dt.date(2016, 2, 29)), (1001, dt.date(2016, 2, 29), dt.date(2016, 3, 1)),
+             (1002, dt.date(2016, 3, 1), dt.date(2016, 2, 1))]
+    lo, hi = dt.date(2010, 1, 3), dt.date(2020, 12, 30)
+    months, days = range_pieces(spark.createDataFrame(reqs, "request_id long, start_date date, end_date date"), lo, hi)
+    cover = {}
+    for r in months.collect():
+        for d in range(calendar.monthrange(r.month.year, r.month.month)[1]):
+            cover.setdefault(r.request_id, []).append(r.month + dt.timedelta(days=d))
+    for r in days.collect():
+        cover.setdefault(r.request_id, []).append(r.day)
+    for i, a, b in reqs:
+        a2, b2 = max(a, lo), min(b, hi)
+        want = [a2 + dt.timedelta(days=k) for k in range((b2 - a2).days + 1)] if a2 <= b2 else []
+        assert sorted(cover.get(i, [])) == want, (i, a, b)

@@ -1,10 +1,10 @@
 """Hotspots: the places with the most earthquakes, overall or in a date range.
 
-A table of date ranges is answered from one daily summary: earthquakes are
-first counted per (UTC day, place), keeping each pair's earliest time. Each
-valid request is expanded to the days it covers (clipped to the days that
-hold data) and meets the summary in an equi-join on the day; the per-place
-sums give each request's ranking. The representative coordinate is then
+A table of date ranges is answered from daily and monthly summaries:
+earthquakes are first counted per (UTC day, place), keeping each pair's
+earliest time, and those counts are summed per month. Each valid request's
+range is split into whole months and leftover days, which meet the
+summaries in equi-joins; the per-place sums give each request's ranking. The representative coordinate is then
 looked up only for the ranked places, from the events at exactly their
 earliest time.
 """
@@ -30,7 +30,7 @@ from tremor.sources.tables import load_catalog, read_table
 SAMPLE_RANGE = (dt.date(2010, 1, 1), dt.date(2020, 12, 31))
 TOP_K = 10
 
-# Largest expanded (request, day) table that is broadcast.
+# Largest expanded (request, month) or (request, day) table that is broadcast.
 BROADCAST_REQUEST_DAYS = 2_000_000
 
 
@@ -86,29 +86,66 @@ def daily_place_counts(quakes: DataFrame) -> DataFrame:
     )
 
 
+def _dates(start, stop):
+    """Every date from ``start`` through ``stop``; empty when ``start`` is after ``stop``."""
+    return F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>"))
+
+
+def range_pieces(requests: DataFrame, lo: dt.date, hi: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Split each request's date range (clipped to [lo, hi]) into whole months and leftover days.
+
+    Returns ``(request_id, month)`` rows for the calendar months lying wholly
+    inside the range and ``(request_id, day)`` rows for the days before the
+    first and after the last whole month (all days when there is none). A
+    range of n years expands to about 12n months and at most 60 days.
+    """
+    start = F.greatest(F.col("start_date"), F.lit(lo))
+    stop = F.least(F.col("end_date"), F.lit(hi))
+    clipped = requests.select("request_id", start.alias("_from"), stop.alias("_to")).where(
+        F.col("_from") <= F.col("_to")
+    )
+    month_of_from = F.trunc("_from", "month")
+    first_full = F.when(month_of_from == F.col("_from"), F.col("_from")).otherwise(F.add_months(month_of_from, 1))
+    last_full = F.add_months(F.trunc(F.date_add("_to", 1), "month"), -1)
+    pieces = clipped.select(
+        "request_id", "_from", "_to", first_full.alias("_first_full"), last_full.alias("_last_full")
+    ).withColumn("_has_months", F.col("_first_full") <= F.col("_last_full"))
+    months = pieces.where("_has_months").select(
+        "request_id",
+        F.explode(F.sequence(F.col("_first_full"), F.col("_last_full"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    head = _dates(F.col("_from"), F.when(F.col("_has_months"), F.date_sub("_first_full", 1)).otherwise(F.col("_to")))
+    tail = F.when(F.col("_has_months"), _dates(F.add_months("_last_full", 1), F.col("_to"))).otherwise(
+        F.array().cast("array<date>")
+    )
+    days = pieces.select("request_id", F.explode(F.concat(head, tail)).alias("day"))
+    return months, days
+
+
 def rank_places_per_request(daily: DataFrame, requests: DataFrame, quakes: DataFrame, k: int) -> DataFrame:
-    """Top k places of each request's date range from a daily summary.
+    """Top k places of each request's date range from daily and monthly summaries.
 
     Request ranges are clipped to the first and last day that hold data (two
-    scalars from one aggregate), so an open-ended range expands to at most
-    the catalog's number of days.
+    scalars from one aggregate) and split into whole months and leftover
+    days; the monthly summary answers the months and the daily one the
+    days, so a long range costs about twelve rows per year per place.
     """
     lo, hi = daily.agg(F.min("day"), F.max("day")).first()
     if lo is None:
         lo = hi = dt.date(1970, 1, 1)
-    request_days = (
-        requests.withColumn("_from", F.greatest("start_date", F.lit(lo)))
-        .withColumn("_to", F.least("end_date", F.lit(hi)))
-        .where(F.col("_from") <= F.col("_to"))
-        .select("request_id", F.explode(F.sequence("_from", "_to")).alias("day"))
+    monthly = daily.groupBy(F.trunc("day", "month").alias("month"), "place").agg(
+        F.sum("n_events").alias("n_events"), F.min("first_time").alias("first_time")
     )
-    small = fits(request_days, BROADCAST_REQUEST_DAYS)
+    request_months, request_days = range_pieces(requests, lo, hi)
+    small = fits(request_days, BROADCAST_REQUEST_DAYS) and fits(request_months, BROADCAST_REQUEST_DAYS)
     if small:
-        request_days = F.broadcast(request_days)
-    totals = (
-        daily.join(request_days, "day")
-        .groupBy("request_id", "place")
-        .agg(F.sum("n_events").cast("long").alias("n_events"), F.min("first_time").alias("first_time"))
+        request_days, request_months = F.broadcast(request_days), F.broadcast(request_months)
+    parts = (
+        daily.join(request_days, "day").select("request_id", "place", "n_events", "first_time")
+        .unionByName(monthly.join(request_months, "month").select("request_id", "place", "n_events", "first_time"))
+    )
+    totals = parts.groupBy("request_id", "place").agg(
+        F.sum("n_events").cast("long").alias("n_events"), F.min("first_time").alias("first_time")
     )
     order = Window.partitionBy("request_id").orderBy(F.col("n_events").desc(), F.col("place").asc())
     top = totals.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
