@@ -122,6 +122,8 @@ def forecast_grid(spark: SparkSession, folder: str, radius_km: float = GRID_FORE
     catalog = load_catalog(spark, folder)
     quakes = filters.filter_earthquakes(catalog)
     cells = quakes.select(lat_band("latitude").alias("cell_lat"), lon_cell("longitude").alias("cell_lon")).distinct()
+    # At most 180 x 360 cells whatever the catalog size: taken once rather than recomputed per use.
+    cells = spark.createDataFrame(cells.collect(), cells.schema)
     circles = cells.select(
         "cell_lat", "cell_lon",
         F.struct("cell_lat", "cell_lon").alias("cell"),
