@@ -132,8 +132,9 @@ def ingest_exports(raw: DataFrame) -> Ingested:
     """Split raw export rows into typed catalog rows and quarantined rows.
 
     ``catalog`` has the catalog columns; ``quarantine`` has every raw
-    column, all as text, plus ``reject_reason``. Both are lazy and share
-    one scan plan; write them with :func:`tremor.sources.tables.write_ingest`.
+    column, all as text, plus ``reject_reason``. Both are lazy; writing
+    both (:func:`tremor.sources.tables.write_ingest`) reads the raw rows
+    once for each.
     """
     catalog = parsed_catalog(raw).where(accepted()).select(*CATALOG_COLUMNS)
     quarantine = raw.withColumn(REASON, reject_reason()).where(F.col(REASON).isNotNull())
