@@ -24,7 +24,7 @@ from tremor.operators.validation import (
     valid_requests,
     validate_hotspot_requests as mark_hotspot_requests,
 )
-from tremor.session import use_utc
+from tremor.session import checkpoint_root, use_utc
 from tremor.sources.tables import load_catalog, read_table
 
 SAMPLE_RANGE = (dt.date(2010, 1, 1), dt.date(2020, 12, 31))
@@ -170,4 +170,8 @@ def batch_hotspots(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFram
     use_utc(spark)
     requests = valid_requests(read_table(spark, folder, "hotspot_requests"), hotspot_rules())
     quakes = filters.filter_earthquakes(load_catalog(spark, folder))
-    return rank_places_per_request(daily_place_counts(quakes), requests, quakes, k)
+    # The daily summary is read three times (its span, the day join, the monthly roll-up); it is
+    # far smaller than the events, so it is written once to the checkpoint folder.
+    checkpoint_root(spark)
+    daily = daily_place_counts(quakes).checkpoint(eager=True)
+    return rank_places_per_request(daily, requests, quakes, k)
