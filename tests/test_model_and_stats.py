@@ -152,3 +152,19 @@ def test_numbering_within_groups_matches_a_window(spark):
         expected = part.sort_values(["v", "id"], ascending=[False, True])
         assert list(expected["v"]) == list(part["v"]) and list(expected["id"]) == list(part["id"])
     assert got.count() == len(rows)
+
+
+def test_spearman_with_a_heavily_repeated_value(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [(10.0 if i % 3 else rng.uniform(0, 700), rng.uniform(-90, 90), float(rng.randint(0, 40)))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "depth_km double, latitude double, longitude double").repartition(7)
+    got = {(r.feature_a, r.feature_b): r.corr for r in stats.spearman_matrix(df, m.FEATURES).collect()}
+    pdf = pd.DataFrame(rows, columns=["depth_km", "latitude", "longitude"])
+    for a in m.FEATURES:
+        for b in m.FEATURES:
+            assert abs(got[(a, b)] - pdf[a].rank().corr(pdf[b].rank())) < 1e-12
+    ranks = {r.value: r.rank for r in stats.average_ranks(df, ["depth_km"]).collect()}
+    assert ranks[10.0] == pdf["depth_km"].rank()[pdf["depth_km"] == 10.0].iloc[0]

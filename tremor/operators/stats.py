@@ -1,8 +1,9 @@
 """Correlations and serial-correlation statistics over the whole catalog.
 
 Everything here is distributed: Pearson correlations are one aggregation
-with a partial step; Spearman correlations use MLlib's distributed ranking;
-the approximate Spearman variant replaces the ranking by quantile buckets;
+with a partial step; Spearman correlations rank distinct values (counted
+with a partial aggregation, so repeated values cause no skew) and join the
+ranks back; the approximate Spearman variant uses quantile buckets instead;
 the Durbin-Watson statistic sorts the residuals across the cluster and sums
 neighbour differences task by task, so no step sees all rows in one place.
 """
@@ -13,12 +14,11 @@ from itertools import product
 from typing import Iterator
 
 import pandas as pd
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.stat import Correlation
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tremor.session import ship_by_value
+from tremor.session import checkpoint_root, ship_by_value
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("feature_a", T.StringType()),
@@ -68,22 +68,62 @@ def _matrix_value(features: list[str], row):
     return value
 
 
+# Distinct-value rank tables up to this many rows are broadcast to the row side.
+BROADCAST_RANK_ROWS = 2_000_000
+
+_TASK_BITS = 33  # monotonically_increasing_id: task index in the upper bits
+
+
+def average_ranks(df: DataFrame, features: list[str]) -> DataFrame:
+    """``feature, value, rank``: each feature's distinct values with the average rank of their rows.
+
+    One pass counts the rows of every (feature, value) pair (a partial
+    aggregation, so a value held by a third of the rows costs one counter
+    per task). The pairs are then range-sorted (no pair repeats, so the
+    tasks are balanced); a value's rank is the number of rows of its
+    feature with smaller values in earlier tasks (a table of one row per
+    feature and task), plus those before it in its own task, plus the
+    middle of its own run. Ranks start at 1; tied rows share their average.
+    """
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features
+    ])).alias("_p")).select("_p.feature", "_p.value")
+    counts = pairs.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(df.sparkSession)
+    tagged = (
+        counts.orderBy("feature", "value")
+        .withColumn("_task", F.shiftright(F.monotonically_increasing_id(), _TASK_BITS))
+        .checkpoint(eager=True)
+    )
+    per_task = tagged.groupBy("feature", "_task").agg(F.sum("_n").alias("_t"))
+    earlier_tasks = Window.partitionBy("feature").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select("feature", "_task", F.coalesce(F.sum("_t").over(earlier_tasks), F.lit(0)).alias("_off"))
+    earlier_values = Window.partitionBy("feature", "_task").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_off") + F.coalesce(F.sum("_n").over(earlier_values), F.lit(0))
+    return tagged.join(F.broadcast(offsets), ["feature", "_task"]).select(
+        "feature", "value", (before + (F.col("_n") + 1) / 2.0).alias("rank")
+    )
+
+
 def spearman_matrix(df: DataFrame, features: list[str]) -> DataFrame:
-    """Spearman rank correlations (ties share their average rank), via MLlib."""
-    vectors = VectorAssembler(inputCols=features, outputCol="_features").transform(df.select(*features))
-    matrix = Correlation.corr(vectors, "_features", "spearman").first()[0].toArray()
-    variances = df.agg(*[F.var_pop(f).alias(f) for f in features]).first()
-    index = {f: i for i, f in enumerate(features)}
+    """Spearman rank correlations: Pearson correlations of average ranks (ties share their average).
 
-    def value(a: str, b: str):
-        if variances[a] is None or variances[a] <= 0 or variances[b] is None or variances[b] <= 0:
-            return None
-        if a == b:
-            return 1.0
-        v = float(matrix[index[a], index[b]])
-        return None if v != v else v
-
-    return _long_table(df.sparkSession, features, value)
+    Exact and skew-safe (see :func:`average_ranks`); the rows are read twice,
+    once to count values and once to correlate. Each feature's rank table is
+    joined back to the rows, broadcast when a bounded count proves it small,
+    else by a shuffle join in which adaptive execution splits any heavily
+    repeated value.
+    """
+    from tremor.operators.spatial import fits
+
+    ranks = average_ranks(df, features)
+    ranked = df.select(*features)
+    for f in features:
+        table = ranks.where(F.col("feature") == f).select(F.col("value").alias(f), F.col("rank").alias(f"_r_{f}"))
+        if fits(table, BROADCAST_RANK_ROWS):
+            table = F.broadcast(table)
+        ranked = ranked.join(table, f)
+    return pearson_matrix(ranked.select(*[F.col(f"_r_{f}").alias(f) for f in features]), features)
 
 
 APPROX_BUCKETS = 1000
