@@ -57,8 +57,8 @@ def typed_event_columns() -> dict[str, Column]:
     }
 
 
-# Catalog columns that are parsed from text (the others pass through as they are).
-PARSED_COLUMNS = ["event_time", "latitude", "longitude", "magnitude", "depth_km", "mag_error", "depth_error"]
+# Catalog columns that decide whether a row is accepted: parsed once, ahead of the filter.
+PARSED_COLUMNS = ["event_time", "latitude", "longitude", "magnitude", "depth_km"]
 
 
 def parse_once(df: DataFrame, passthrough: list[Column], parsed: list[Column]) -> DataFrame:
@@ -68,7 +68,8 @@ def parse_once(df: DataFrame, passthrough: list[Column], parsed: list[Column]) -
     projection and evaluate each parse a second time. Producing the parsed
     values from a one-element ``inline`` keeps such filters above them,
     while filters on the pass-through columns (the event type, say) still
-    reach the file scan.
+    reach the file scan, and pass-through columns a job does not use are
+    never read.
     """
     return df.select(*passthrough, F.inline(F.array(F.struct(*parsed))))
 
@@ -87,7 +88,8 @@ def parsed_catalog(raw: DataFrame, extra: list[Column] | None = None,
     """Catalog columns of every raw row (nulls where a field does not read)."""
     cols = typed_event_columns()
     passthrough = [F.col("id"), cols["place"].alias("place"), F.col("magType").alias("mag_type"),
-                   F.col("type").alias("event_type"), *(extra or [])]
+                   F.col("type").alias("event_type"), cols["mag_error"].alias("mag_error"),
+                   cols["depth_error"].alias("depth_error"), *(extra or [])]
     parsed = [cols[c].alias(c) for c in PARSED_COLUMNS] + list(extra_parsed or [])
     return parse_once(raw, passthrough, parsed)
 
