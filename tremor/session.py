@@ -61,8 +61,9 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run or a test) is a private folder made and registered.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session that
+    names none (a local run or a test) gets a private folder of its own; on
+    a cluster a machine-local folder would not be shared, so that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -70,6 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="tremor-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
