@@ -280,3 +280,30 @@ def test_range_pieces_cover_each_range_exactly(spark):
         a2, b2 = max(a, lo), min(b, hi)
         want = [a2 + dt.timedelta(days=k) for k in range((b2 - a2).days + 1)] if a2 <= b2 else []
         assert sorted(cover.get(i, [])) == want, (i, a, b)
+
+
+def test_time_span_hint_keeps_exact_boundaries(spark, tmp_path):
+    from tremor.schema import EXPORT_COLUMNS
+    from tremor.sources.tables import days_span, instants_span
+
+    def row(i, time):
+        values = {c: None for c in EXPORT_COLUMNS}
+        values.update(time=time, latitude="1.0", longitude="2.0", depth="3.0", mag="2.0", id=f"t{i}",
+                      place="x", type="earthquake")
+        return tuple(values[c] for c in EXPORT_COLUMNS) + ("f.csv", dt.datetime(2021, 1, 1))
+
+    times = ["2014-12-31T23:59:59.999Z", "2015-01-01T00:00:00.000Z", "2015-06-01T12:00:00.500Z",
+             "2020-12-31T23:59:59.999Z", "2021-01-01T00:00:00.000Z", " 2015-06-01T12:00:00.000Z",
+             "2015-06-01T12:00:00Z", "2015/06/01 12:00:00"]
+    folder = str(tmp_path)
+    schema = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS) + ", export_file string, fetched_at timestamp"
+    spark.createDataFrame([row(i, t) for i, t in enumerate(times)], schema).write.parquet(f"{folder}/quake_rows.parquet")
+    start, end = dt.date(2015, 1, 1), dt.date(2020, 12, 31)
+    hinted = load_catalog(spark, folder, within=days_span(start, end))
+    from tremor.operators.filters import filter_date_range, filter_time_range
+    exact = filter_date_range(load_catalog(spark, folder), start, end)
+    assert sorted(r.id for r in filter_date_range(hinted, start, end).collect()) == sorted(r.id for r in exact.collect())
+    assert sorted(r.id for r in exact.collect()) == ["t1", "t2", "t3"]
+    a, b = dt.datetime(2015, 6, 1, 12, 0, 0, 700000), dt.datetime(2020, 12, 31, 23, 59, 59)
+    got = filter_time_range(load_catalog(spark, folder, within=instants_span(a, b)), a, b)
+    assert sorted(r.id for r in got.collect()) == ["t3"]

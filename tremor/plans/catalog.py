@@ -20,7 +20,7 @@ from tremor.schema import CATALOG_COLUMNS, NESTED_EVENT_SCHEMA
 from tremor.session import scratch_path, use_utc
 from tremor.sources import exports
 from tremor.sources.lines import parse_export_lines as parse_lines
-from tremor.sources.tables import load_catalog, read_feed_lines, read_raw_exports
+from tremor.sources.tables import days_span, instants_span, load_catalog, read_feed_lines, read_raw_exports
 from tremor.streaming.jobs import VERSIONED_SCHEMA
 from tremor.streaming.tables import Snapshots
 
@@ -116,13 +116,15 @@ def filter_earthquakes(spark: SparkSession, folder: str) -> DataFrame:
 def filter_time_range(spark: SparkSession, folder: str, start: dt.datetime = SAMPLE_START,
                       end: dt.datetime = SAMPLE_END) -> DataFrame:
     """Catalog rows between two UTC instants, inclusive, of any type."""
-    return filters.filter_time_range(load_catalog(spark, folder), start, end).select(*CATALOG_COLUMNS)
+    catalog = load_catalog(spark, folder, within=instants_span(start, end))
+    return filters.filter_time_range(catalog, start, end).select(*CATALOG_COLUMNS)
 
 
 def filter_date_range(spark: SparkSession, folder: str, start_date: dt.date = SAMPLE_DAY,
                       end_date: dt.date = SAMPLE_DAY) -> DataFrame:
     """Catalog rows on whole UTC days between two dates, inclusive, of any type."""
-    return filters.filter_date_range(load_catalog(spark, folder), start_date, end_date).select(*CATALOG_COLUMNS)
+    catalog = load_catalog(spark, folder, within=days_span(start_date, end_date))
+    return filters.filter_date_range(catalog, start_date, end_date).select(*CATALOG_COLUMNS)
 
 
 def filter_radius(spark: SparkSession, folder: str, latitude: float = SAMPLE_POINT[0],

@@ -25,7 +25,7 @@ from tremor.operators.validation import (
     validate_hotspot_requests as mark_hotspot_requests,
 )
 from tremor.session import checkpoint_root, use_utc
-from tremor.sources.tables import load_catalog, read_table
+from tremor.sources.tables import days_span, load_catalog, read_table
 
 SAMPLE_RANGE = (dt.date(2010, 1, 1), dt.date(2020, 12, 31))
 TOP_K = 10
@@ -68,7 +68,8 @@ def top_hotspots(spark: SparkSession, folder: str, start_date: dt.date = SAMPLE_
                  end_date: dt.date = SAMPLE_RANGE[1], k: int = TOP_K) -> DataFrame:
     """The k busiest places between two dates (whole UTC days); raises ``ValueError`` for a bad range."""
     check_request(hotspot_rules(), start_date=start_date, end_date=end_date)
-    quakes = filters.filter_date_range(filters.filter_earthquakes(load_catalog(spark, folder)), start_date, end_date)
+    catalog = load_catalog(spark, folder, within=days_span(start_date, end_date))
+    quakes = filters.filter_date_range(filters.filter_earthquakes(catalog), start_date, end_date)
     return places.rank_places(quakes, k)
 
 

@@ -26,7 +26,7 @@ from tremor.operators.validation import (
 )
 from tremor.schema import CATALOG_COLUMNS
 from tremor.session import use_utc
-from tremor.sources.tables import load_catalog, read_table
+from tremor.sources.tables import days_span, load_catalog, read_table
 
 # Sample request: 50 km around the busiest place, 2015 through 2020.
 SAMPLE_LOOKUP = dict(latitude=57.318, longitude=-154.902, radius_km=50.0,
@@ -64,7 +64,7 @@ def historical_lookup(spark: SparkSession, folder: str, latitude: float = SAMPLE
     """Every matching earthquake, strongest first; raises ``ValueError`` for a bad request."""
     check_request(lookup_rules(), latitude=latitude, longitude=longitude, radius_km=radius_km,
                   start_date=start_date, end_date=end_date)
-    catalog = load_catalog(spark, folder)
+    catalog = load_catalog(spark, folder, within=days_span(start_date, end_date))
     found = find_earthquakes(catalog, latitude, longitude, radius_km, start_date, end_date)
     return found.select(*LOOKUP_COLUMNS).orderBy(*strongest_first())
 
@@ -99,7 +99,7 @@ def lookup_summary(spark: SparkSession, folder: str, latitude: float = SAMPLE_LO
     """One row: number of matches and the strongest match (nulls when there is none)."""
     check_request(lookup_rules(), latitude=latitude, longitude=longitude, radius_km=radius_km,
                   start_date=start_date, end_date=end_date)
-    catalog = load_catalog(spark, folder)
+    catalog = load_catalog(spark, folder, within=days_span(start_date, end_date))
     found = find_earthquakes(catalog, latitude, longitude, radius_km, start_date, end_date)
     agg = found.agg(
         F.count(F.lit(1)).alias("n_matches"),

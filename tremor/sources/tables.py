@@ -11,6 +11,8 @@ the same answers.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,18 +85,51 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def days_span(start_date: dt.date, end_date: dt.date) -> tuple[dt.datetime, dt.datetime]:
+    """The instants of whole UTC days from ``start_date`` through ``end_date``, stop exclusive."""
+    return (dt.datetime(start_date.year, start_date.month, start_date.day),
+            dt.datetime(end_date.year, end_date.month, end_date.day) + dt.timedelta(days=1))
+
+
+def instants_span(start: dt.datetime, end: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
+    """Whole seconds covering ``start`` through ``end`` (UTC), stop exclusive."""
+    def utc(x: dt.datetime) -> dt.datetime:
+        return x.astimezone(dt.timezone.utc).replace(tzinfo=None) if x.tzinfo else x
+    return utc(start).replace(microsecond=0), utc(end).replace(microsecond=0) + dt.timedelta(seconds=1)
+
+
+def _export_text(instant: dt.datetime) -> str:
+    return instant.strftime("%Y-%m-%dT%H:%M:%S") + ".000Z"
+
+
+def load_catalog(spark: SparkSession, folder: str,
+                 within: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """The typed catalog of a folder.
 
     Uses the written ``catalog`` table when one exists (keeping its ``year``
     partition column, which date filters use for pruning), else derives the
     catalog from the raw export rows.
+
+    ``within`` (UTC instants, start inclusive, stop exclusive, whole
+    seconds) is a hint for jobs that only need events in that span; the
+    jobs still apply their exact filters. On raw rows it becomes a range on
+    the time text, which reaches the Parquet scan: accepted times have one
+    fixed-width form, so their text order is their time order, and rows
+    whose time does not read are not in the catalog anyway.
     """
     use_utc(spark)
     written = _try_read(spark, f"{folder.rstrip('/')}/{CATALOG_TABLE}")
     if written is not None and set(CATALOG_COLUMNS) <= set(written.columns):
+        if within is not None:
+            start, stop = within
+            last = stop - dt.timedelta(microseconds=1)
+            written = written.where(F.col(YEAR).between(start.year, last.year))
         return written
-    return ingest_exports(read_raw_exports(spark, folder)).catalog
+    raw = read_table(spark, folder, "quake_rows")
+    if within is not None:
+        start, stop = within
+        raw = raw.where((F.col("time") >= F.lit(_export_text(start))) & (F.col("time") < F.lit(_export_text(stop))))
+    return ingest_exports(spread_scan(raw)).catalog
 
 
 def write_catalog(catalog: DataFrame, path: str, mode: str = "overwrite") -> None:
