@@ -25,7 +25,7 @@ from tremor.operators.validation import (
     validate_hotspot_requests as mark_hotspot_requests,
 )
 from tremor.session import checkpoint_root, use_utc
-from tremor.sources.tables import days_span, load_catalog, read_table
+from tremor.sources.tables import days_span, load_catalog, read_table, requests_span
 
 SAMPLE_RANGE = (dt.date(2010, 1, 1), dt.date(2020, 12, 31))
 TOP_K = 10
@@ -170,7 +170,7 @@ def batch_hotspots(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFram
     """The top-ten ranking of every valid date range in the hotspot request table."""
     use_utc(spark)
     requests = valid_requests(read_table(spark, folder, "hotspot_requests"), hotspot_rules())
-    quakes = filters.filter_earthquakes(load_catalog(spark, folder))
+    quakes = filters.filter_earthquakes(load_catalog(spark, folder, within=requests_span(requests)))
     # The daily summary is read three times (its span, the day join, the monthly roll-up); it is
     # far smaller than the events, so it is written once to the checkpoint folder.
     checkpoint_root(spark)

@@ -26,7 +26,7 @@ from tremor.operators.validation import (
 )
 from tremor.schema import CATALOG_COLUMNS
 from tremor.session import use_utc
-from tremor.sources.tables import days_span, load_catalog, read_table
+from tremor.sources.tables import days_span, load_catalog, read_table, requests_span
 
 # Sample request: 50 km around the busiest place, 2015 through 2020.
 SAMPLE_LOOKUP = dict(latitude=57.318, longitude=-154.902, radius_km=50.0,
@@ -146,7 +146,8 @@ def batch_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The historical lookup of every valid request, each request's matches ranked strongest first."""
     requests = _valid_lookups(spark, folder)
     small = fits(requests, SMALL_REQUEST_TABLE)
-    matches = request_matches(load_catalog(spark, folder), requests).select(
+    catalog = load_catalog(spark, folder, within=requests_span(requests))
+    matches = request_matches(catalog, requests).select(
         "request_id", *LOOKUP_COLUMNS, "distance_km"
     )
     ranked = number_within_groups(matches, ["request_id"], strongest_first(), "rank", small_group_table=small)
@@ -156,7 +157,7 @@ def batch_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def batch_lookup_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid lookup request: number of matches and the strongest match, nulls without one."""
     requests = _valid_lookups(spark, folder)
-    matches = request_matches(load_catalog(spark, folder), requests)
+    matches = request_matches(load_catalog(spark, folder, within=requests_span(requests)), requests)
     summary = summarize_matches(matches, ["request_id"])
     return (
         requests.select("request_id")

@@ -91,6 +91,17 @@ def days_span(start_date: dt.date, end_date: dt.date) -> tuple[dt.datetime, dt.d
             dt.datetime(end_date.year, end_date.month, end_date.day) + dt.timedelta(days=1))
 
 
+def requests_span(requests: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
+    """The whole UTC days from the earliest ``start_date`` to the latest ``end_date`` of a request table.
+
+    One small aggregate over the requests; None when there is no request.
+    """
+    first, last = requests.agg(F.min("start_date"), F.max("end_date")).first()
+    if first is None or last is None:
+        return None
+    return days_span(first, last) if first <= last else None
+
+
 def instants_span(start: dt.datetime, end: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
     """Whole seconds covering ``start`` through ``end`` (UTC), stop exclusive."""
     def utc(x: dt.datetime) -> dt.datetime:
