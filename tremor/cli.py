@@ -45,6 +45,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m tremor", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name, or 'ingest'")
     parser.add_argument("folder", nargs="?", help="folder of tables")
