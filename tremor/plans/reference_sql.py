@@ -177,6 +177,9 @@ SELECT request_id,
   id, event_time, place, latitude, longitude, magnitude, mag_type, distance_km
 FROM matches"""
 
+CIRCLE_ALERTS_SQL = f"""WITH {_TYPED}, {_LOOKUP_VALID}, {_BATCH_MATCHES}
+SELECT request_id, id, event_time, magnitude, distance_km FROM matches"""
+
 BATCH_LOOKUP_SUMMARY_SQL = f"""WITH {_TYPED}, {_LOOKUP_VALID}, {_BATCH_MATCHES},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY magnitude DESC, id, event_time, latitude, longitude, place NULLS LAST, mag_type NULLS LAST) AS rn,
