@@ -103,7 +103,7 @@ def test_counts_hotspots_and_current_catalog_streams(spark, odd_exports, tmp_pat
             query.stop()
     catalog = ingest_exports(raw).catalog
     assert same(jobs.read_table(spark, f"{work}/counts", jobs.PLACE_COUNT_SCHEMA), places.count_by_place(catalog))
-    assert same(jobs.read_table(spark, f"{work}/daily", jobs.DAILY_COUNT_SCHEMA), places.daily_place_counts(catalog))
+    assert same(jobs.read_daily_place_counts(spark, f"{work}/daily"), places.daily_place_counts(catalog))
     assert same(jobs.read_table(spark, f"{work}/top", jobs.HOTSPOT_SCHEMA), places.rank_hotspots(catalog))
     expected = latest_versions(versioned_rows(raw))
     assert same(jobs.read_current_catalog(spark, f"{work}/versions"), expected)
@@ -236,5 +236,5 @@ def test_replay_after_a_crash_before_commit(spark, odd_exports, tmp_path):
     catalog, quarantine = jobs.read_ingested(spark, f"{work}/catalog", f"{work}/quarantine")
     assert same(catalog, batch.catalog) and same(quarantine, batch.quarantine)
     assert same(jobs.read_table(spark, f"{work}/counts", jobs.PLACE_COUNT_SCHEMA), places.count_by_place(batch.catalog))
-    assert same(jobs.read_table(spark, f"{work}/daily", jobs.DAILY_COUNT_SCHEMA),
+    assert same(jobs.read_daily_place_counts(spark, f"{work}/daily"),
                 places.daily_place_counts(batch.catalog))

@@ -11,8 +11,9 @@ so a replayed batch never adds a row twice.
   reports) are appended one folder per batch.
 * Counts (per place, per day and place, per forecast request) are
   streaming aggregations with no watermark: a late row still updates its
-  old day. The per-day table is merged with the rows each batch updates;
-  the small tables (per place, per request, the top ten) are rewritten.
+  old day. The per-day table appends the rows each batch changes and reads
+  resolve the newest total per key; the small tables (per place, per
+  request, the top ten) are rewritten.
 * The current catalog is merge-on-read: each batch appends its newest
   version of each id, and reading resolves the newest version per id, so
   an older version never replaces a newer one and a replay changes nothing.
@@ -33,7 +34,7 @@ from tremor.operators.versions import latest_versions, versioned_rows
 from tremor.schema import CATALOG_SCHEMA, RAW_EXPORT_SCHEMA, VERSIONED_COLUMNS
 from tremor.sources.exports import REASON, ingest_exports
 from tremor.sources.lines import PARSED_COLUMNS, parse_export_lines
-from tremor.streaming.tables import BASE_COLUMN, BatchFolders, Snapshots, latest_base
+from tremor.streaming.tables import BASE_COLUMN, BATCH_COLUMN, BatchFolders, Snapshots, latest_base
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -264,22 +265,29 @@ def start_daily_place_counts(raw_stream: DataFrame, table_root: str, checkpoint:
     """Earthquake count and largest magnitude per (UTC day, place); late rows update old days.
 
     The aggregation keeps no watermark, so no row is ever dropped for
-    lateness. Each batch emits only the (day, place) rows it changed; they
-    replace their old versions in the table.
+    lateness. Each batch emits only the (day, place) rows it changed, with
+    their new totals, and appends just those; :func:`read_daily_place_counts`
+    takes the newest total of each key, so a batch costs what it changed,
+    not the size of the table.
     """
     counts = (
         _earthquakes(raw_stream).where(F.col("place").isNotNull())
         .groupBy(F.to_date("event_time").alias("day"), "place")
         .agg(F.count(F.lit(1)).alias("n_events"), F.max("magnitude").alias("max_magnitude"))
     )
-    table = Snapshots(table_root, DAILY_COUNT_SCHEMA)
+    out = BatchFolders(table_root, DAILY_COUNT_SCHEMA)
+    return _start(counts, lambda changed, batch_id: out.write(changed, batch_id), checkpoint, trigger, "update")
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        kept = table.latest_before(spark, batch_id).join(changed.select("day", "place"), ["day", "place"], "left_anti")
-        table.write(kept.unionByName(changed.select(*kept.columns)), batch_id)
 
-    return _start(counts, write_batch, checkpoint, trigger, "update")
+def read_daily_place_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current (day, place) counts: the newest total of each key over all batches."""
+    changes = BatchFolders(table_root, DAILY_COUNT_SCHEMA).read(spark, with_batch_id=True)
+    newest = Window.partitionBy("day", "place").orderBy(F.col(BATCH_COLUMN).desc())
+    return (
+        changes.withColumn("_pick", F.row_number().over(newest))
+        .where(F.col("_pick") == 1)
+        .select(*[f.name for f in DAILY_COUNT_SCHEMA.fields])
+    )
 
 
 def start_top_hotspots(raw_stream: DataFrame, table_root: str, checkpoint: str, k: int = 10,
