@@ -447,6 +447,106 @@ WHERE n >= 18 AND event_time IS NOT NULL AND latitude IS NOT NULL AND longitude
   AND magnitude IS NOT NULL AND depth_km IS NOT NULL"""
 
 
+def _cramer(a: str, b: str, c: str, e: str, f: str, i: str, p: str, q: str, t: str) -> tuple[str, str, str]:
+    """Solution of the symmetric system [[a,b,c],[b,e,f],[c,f,i]] w = (p,q,t) by Cramer's rule."""
+    det = f"(({a})*(({e})*({i})-({f})*({f})) - ({b})*(({b})*({i})-({f})*({c})) + ({c})*(({b})*({f})-({e})*({c})))"
+    w1 = f"((({p})*(({e})*({i})-({f})*({f})) - ({b})*(({q})*({i})-({f})*({t})) + ({c})*(({q})*({f})-({e})*({t}))) / {det})"
+    w2 = f"((({a})*(({q})*({i})-({f})*({t})) - ({p})*(({b})*({i})-({f})*({c})) + ({c})*(({b})*({t})-({q})*({c}))) / {det})"
+    w3 = f"((({a})*(({e})*({t})-({f})*({q})) - ({b})*(({b})*({t})-({q})*({c})) + ({p})*(({b})*({f})-({e})*({c}))) / {det})"
+    return w1, w2, w3
+
+
+# The magnitude model in closed form: elastic net (regularization 0.001, L1 share 0.0001) on
+# standardized features, solved once without and once with the L1 term's signs.
+_W0 = _cramer("d", "r12", "r13", "d", "r23", "d", "r1", "r2", "r3")
+_W = _cramer("d", "r12", "r13", "d", "r23", "d",
+             "r1 - lam*0.0001*sign(w01)", "r2 - lam*0.0001*sign(w02)", "r3 - lam*0.0001*sign(w03)")
+
+_MODEL = f"""
+split AS (
+  SELECT *, substr(md5('42:' || id), 1, 4) < 'b333' AS trains FROM quakes
+),
+train AS (SELECT latitude AS x1, longitude AS x2, depth_km AS x3, magnitude AS y FROM split WHERE trains),
+mom AS (
+  SELECT count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3, avg(y) AS my,
+         sqrt(var_pop(x1)) AS s1, sqrt(var_pop(x2)) AS s2, sqrt(var_pop(x3)) AS s3, sqrt(var_pop(y)) AS sy,
+         covar_pop(x1, x2) AS c12, covar_pop(x1, x3) AS c13, covar_pop(x2, x3) AS c23,
+         covar_pop(x1, y) AS c1y, covar_pop(x2, y) AS c2y, covar_pop(x3, y) AS c3y
+  FROM train
+),
+cor AS (
+  SELECT *, c12 / (s1 * s2) AS r12, c13 / (s1 * s3) AS r13, c23 / (s2 * s3) AS r23,
+         c1y / (s1 * sy) AS r1, c2y / (s2 * sy) AS r2, c3y / (s3 * sy) AS r3,
+         0.001 / sy AS lam, 1 + (0.001 / sy) * (1 - 0.0001) AS d
+  FROM mom
+),
+first_solve AS (SELECT *, {_W0[0]} AS w01, {_W0[1]} AS w02, {_W0[2]} AS w03 FROM cor),
+second_solve AS (SELECT *, {_W[0]} AS w1, {_W[1]} AS w2, {_W[2]} AS w3 FROM first_solve),
+model AS (
+  SELECT n, w1 * sy / s1 AS b1, w2 * sy / s2 AS b2, w3 * sy / s3 AS b3,
+         my - (w1 * sy / s1) * m1 - (w2 * sy / s2) * m2 - (w3 * sy / s3) * m3 AS b0
+  FROM second_solve
+)"""
+
+_PREDICT = "(b0 + b1 * {lat} + b2 * {lon} + b3 * {depth})"
+
+FIT_MAGNITUDE_MODEL_SQL = f"""WITH {_TYPED}, {_MODEL}
+SELECT b1 AS coef_latitude, b2 AS coef_longitude, b3 AS coef_depth_km, b0 AS intercept, n AS n_train FROM model"""
+
+PREDICT_MAGNITUDE_SQL = f"""WITH {_TYPED}, {_MODEL}
+SELECT 67.5132::DOUBLE AS latitude, -160.9215::DOUBLE AS longitude, 700.0::DOUBLE AS depth_km,
+       {_PREDICT.format(lat='67.5132', lon='-160.9215', depth='700.0')} AS prediction
+FROM model"""
+
+BATCH_PREDICT_MAGNITUDE_SQL = f"""WITH {_TYPED}, {_MODEL}
+SELECT p.request_id, p.latitude, p.longitude, p.depth_km,
+       {_PREDICT.format(lat='p.latitude', lon='p.longitude', depth='p.depth_km')} AS prediction
+FROM magnitude_points p, model
+WHERE p.latitude BETWEEN -90 AND 90 AND NOT isnan(p.latitude)
+  AND p.longitude BETWEEN -180 AND 180 AND NOT isnan(p.longitude)
+  AND p.depth_km BETWEEN 0 AND 700 AND NOT isnan(p.depth_km)"""
+
+_SCORED = f"""
+scored AS (
+  SELECT s.id, s.event_time, s.latitude, s.longitude, s.depth_km, s.magnitude,
+         {_PREDICT.format(lat='s.latitude', lon='s.longitude', depth='s.depth_km')} AS prediction
+  FROM split s, model WHERE NOT s.trains
+)"""
+
+SCORE_HOLDOUT_SQL = f"WITH {_TYPED}, {_MODEL}, {_SCORED} SELECT * FROM scored"
+
+HOLDOUT_RESIDUALS_SQL = f"WITH {_TYPED}, {_MODEL}, {_SCORED} SELECT *, magnitude - prediction AS residual FROM scored"
+
+RESIDUAL_BAND_COUNT_SQL = f"""WITH {_TYPED}, {_MODEL}, {_SCORED}
+SELECT count(*) AS n_test, count(*) FILTER (WHERE magnitude - prediction < -1.0 OR magnitude - prediction > 1.0) AS n_outside
+FROM scored"""
+
+TRAINING_SUMMARY_SQL = f"""WITH {_TYPED}, {_MODEL},
+fitted AS (
+  SELECT s.magnitude, {_PREDICT.format(lat='s.latitude', lon='s.longitude', depth='s.depth_km')} AS prediction
+  FROM split s, model WHERE s.trains
+),
+agg AS (
+  SELECT count(*) AS n, sum((magnitude - prediction) * (magnitude - prediction)) AS sse,
+         var_pop(magnitude) * count(*) AS sst
+  FROM fitted
+)
+SELECT n AS n_train, sqrt(sse / n) AS rmse, 1 - sse / sst AS r2,
+       1 - (1 - (1 - sse / sst)) * (n - 1) / (n - 4) AS adj_r2
+FROM agg"""
+
+RESIDUAL_AUTOCORRELATION_SQL = f"""WITH {_TYPED}, {_MODEL}, {_SCORED},
+ordered AS (
+  SELECT magnitude - prediction AS e,
+         lag(magnitude - prediction) OVER (ORDER BY event_time, id, latitude, longitude, depth_km, magnitude) AS prev
+  FROM scored
+),
+dw AS (SELECT count(*) AS n, sum((e - prev) * (e - prev)) AS num, sum(e * e) AS den FROM ordered)
+SELECT n AS n_test, CASE WHEN n >= 2 AND den > 0 THEN num / den END AS durbin_watson,
+       CASE WHEN n >= 2 AND den > 0 THEN num / den < 1.5 OR num / den > 2.5 END AS autocorrelated
+FROM dw"""
+
+
 # Job name -> reference SQL, for the jobs that have one.
 REFERENCE_SQL: dict[str, str] = {
     "ingest_exports": INGEST_EXPORTS_SQL,
@@ -493,4 +593,12 @@ REFERENCE_SQL: dict[str, str] = {
     "upsert_catalog": UPSERT_CATALOG_SQL,
     "ingest_quality_report": INGEST_QUALITY_REPORT_SQL,
     "parse_export_lines": PARSE_EXPORT_LINES_SQL,
+    "fit_magnitude_model": FIT_MAGNITUDE_MODEL_SQL,
+    "predict_magnitude": PREDICT_MAGNITUDE_SQL,
+    "batch_predict_magnitude": BATCH_PREDICT_MAGNITUDE_SQL,
+    "score_holdout": SCORE_HOLDOUT_SQL,
+    "holdout_residuals": HOLDOUT_RESIDUALS_SQL,
+    "residual_band_count": RESIDUAL_BAND_COUNT_SQL,
+    "training_summary": TRAINING_SUMMARY_SQL,
+    "residual_autocorrelation": RESIDUAL_AUTOCORRELATION_SQL,
 }
