@@ -547,6 +547,23 @@ SELECT n AS n_test, CASE WHEN n >= 2 AND den > 0 THEN num / den END AS durbin_wa
 FROM dw"""
 
 
+def _pair(matrix_sql: str, a: str, b: str) -> str:
+    return f"(SELECT corr FROM ({matrix_sql}) WHERE feature_a = '{a}' AND feature_b = '{b}')"
+
+
+MODEL_DIAGNOSTICS_SQL = f"""
+SELECT t.n_train, d.n_test,
+  {_pair(PEARSON_MATRIX_SQL, 'latitude', 'longitude')} AS pearson_lat_lon,
+  {_pair(PEARSON_MATRIX_SQL, 'latitude', 'depth_km')} AS pearson_lat_depth,
+  {_pair(PEARSON_MATRIX_SQL, 'longitude', 'depth_km')} AS pearson_lon_depth,
+  {_pair(SPEARMAN_MATRIX_SQL, 'latitude', 'longitude')} AS spearman_lat_lon,
+  {_pair(SPEARMAN_MATRIX_SQL, 'latitude', 'depth_km')} AS spearman_lat_depth,
+  {_pair(SPEARMAN_MATRIX_SQL, 'longitude', 'depth_km')} AS spearman_lon_depth,
+  m.coef_latitude, m.coef_longitude, m.coef_depth_km, m.intercept,
+  t.rmse, t.r2, t.adj_r2, d.durbin_watson
+FROM ({TRAINING_SUMMARY_SQL}) t, ({FIT_MAGNITUDE_MODEL_SQL}) m, ({RESIDUAL_AUTOCORRELATION_SQL}) d"""
+
+
 # Job name -> reference SQL, for the jobs that have one.
 REFERENCE_SQL: dict[str, str] = {
     "ingest_exports": INGEST_EXPORTS_SQL,
@@ -601,4 +618,5 @@ REFERENCE_SQL: dict[str, str] = {
     "residual_band_count": RESIDUAL_BAND_COUNT_SQL,
     "training_summary": TRAINING_SUMMARY_SQL,
     "residual_autocorrelation": RESIDUAL_AUTOCORRELATION_SQL,
+    "model_diagnostics": MODEL_DIAGNOSTICS_SQL,
 }
