@@ -231,6 +231,8 @@ def test_short_rankings_and_empty_results(spark):
     top = places.top_places(cat, 10).collect()
     assert [(r.rank, r.place, r.n_events) for r in top] == [(1, "Alpha", 1), (2, "Beta", 1)]
     assert places.rank_hotspots(cat.where("false"), 10).count() == 0
+    many = places.rank_hotspots(cat, places.LOCAL_TOP_ROWS + 1).collect()  # the distributed path
+    assert [(r.rank, r.place, r.n_events) for r in many] == [(1, "Alpha", 1), (2, "Beta", 1)]
     found = lookup.find_earthquakes(cat, -40.0, 100.0, 10.0, dt.date(2010, 1, 1), dt.date(2020, 1, 1))
     assert found.count() == 0
 

@@ -24,6 +24,9 @@ from tremor.session import ship_by_value
 
 DEFAULT_K = 10
 
+# Rankings of at most this many places are materialized once on the driver.
+LOCAL_TOP_ROWS = 10_000
+
 ship_by_value(__name__)
 
 
@@ -76,11 +79,13 @@ def rank_places(quakes: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         .orderBy(*order)
         .limit(k)
     )
-    # The k ranked places are used twice; at most k rows, so they are taken once.
-    top = quakes.sparkSession.createDataFrame(top.collect(), top.schema)
+    # The k ranked places are used twice; for a modest k they are taken once as a local table.
+    if k <= LOCAL_TOP_ROWS:
+        top = quakes.sparkSession.createDataFrame(top.collect(), top.schema)
     firsts = (
         placed.select("place", "event_time", "id", "latitude", "longitude")
-        .join(F.broadcast(top.select("place", "_first_time")), "place")
+        .join(F.broadcast(top.select("place", "_first_time")) if k <= LOCAL_TOP_ROWS
+              else top.select("place", "_first_time"), "place")
         .where(F.col("event_time") == F.col("_first_time"))
         .groupBy("place")
         .agg(F.min(F.struct("id", "latitude", "longitude")).alias("_first"))

@@ -97,8 +97,9 @@ def hotspot_forecast(spark: SparkSession, folder: str, radius_km: float = HOTSPO
     """The forecast at each of the top hotspots' representative points."""
     catalog = load_catalog(spark, folder)
     ranked = places.rank_hotspots(catalog, k)
-    # At most k ranked points, used twice: taken once.
-    ranked = spark.createDataFrame(ranked.collect(), ranked.schema)
+    # At most k ranked points, used twice: taken once when k is modest.
+    if k <= places.LOCAL_TOP_ROWS:
+        ranked = spark.createDataFrame(ranked.collect(), ranked.schema)
     circles = ranked.select(
         "rank", F.col("latitude").alias("c_latitude"), F.col("longitude").alias("c_longitude"),
         F.lit(float(radius_km)).alias("c_radius_km"), F.lit(float(min_magnitude)).alias("c_min_magnitude"),
