@@ -36,8 +36,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-# Raw export bytes per task when a small scan is spread out.
+# Raw export bytes per task when a small scan is spread out, and the largest input spread at all.
 SPREAD_BYTES_PER_TASK = 1 << 20
+SPREAD_MAX_BYTES = 1 << 30
 
 
 def _input_bytes(df: DataFrame) -> int:
@@ -57,14 +58,18 @@ def spread_scan(df: DataFrame) -> DataFrame:
     Parsing raw text is the costly part of every job over raw rows. A table
     held in one or two large row groups is read by one or two tasks, so such
     a scan is redistributed round-robin over up to one task per core, about
-    one task per MB of input. A large table has far more splits than cores
-    and is left alone; a tiny one is not worth a shuffle.
+    one task per MB of input. Only inputs up to ``SPREAD_MAX_BYTES`` are
+    spread, where the extra shuffle is cheap; a large table is read as it is
+    split (it has many splits anyway), and a tiny one is not worth a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
     if splits >= cores:
         return df
-    tasks = min(cores, -(-_input_bytes(df) // SPREAD_BYTES_PER_TASK))
+    total = _input_bytes(df)
+    if total > SPREAD_MAX_BYTES:
+        return df
+    tasks = min(cores, -(-total // SPREAD_BYTES_PER_TASK))
     return df.repartition(tasks) if tasks > splits else df
 
 
