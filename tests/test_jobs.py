@@ -309,3 +309,15 @@ def test_time_span_hint_keeps_exact_boundaries(spark, tmp_path):
     a, b = dt.datetime(2015, 6, 1, 12, 0, 0, 700000), dt.datetime(2020, 12, 31, 23, 59, 59)
     got = filter_time_range(load_catalog(spark, folder, within=instants_span(a, b)), a, b)
     assert sorted(r.id for r in got.collect()) == ["t3"]
+
+
+def test_forecast_probability_monotone(spark, sf001):
+    def p(**kw):
+        params = dict(latitude=57.318, longitude=-154.902, radius_km=50.0, min_magnitude=3.0, years=5)
+        params.update(kw)
+        return forecast.forecast_probability(spark, sf001, **params).first().probability
+
+    assert p(years=1) <= p(years=5) <= p(years=20)
+    assert p(radius_km=10.0) <= p(radius_km=50.0) <= p(radius_km=200.0)
+    assert p(min_magnitude=2.5) >= p(min_magnitude=3.5) >= p(min_magnitude=5.0)
+    assert 0.0 <= p(min_magnitude=9.0) <= p(years=1) <= 1.0
