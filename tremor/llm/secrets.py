@@ -1,0 +1,110 @@
+"""Secrets left in texts: pattern candidates, and a random forest that removes false alarms.
+
+Any long run of token characters with a digit in it is a candidate. The forest
+judges it by its length, the changes between kinds of characters, how much of
+it dictionary words cover, the path of the text and the words next to it. It
+learns from findings that people have labelled. Only built-in column functions
+and Spark's own forest are used.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tremor.llm.frames import checkpointed
+
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Characters of text on either side in which neighbouring words are looked for.
+CONTEXT = 40
+FEATURES = ["length", "changes", "digits", "capitals", "distinct", "covered", "quiet_path",
+            "secret_word", "record_word", "assigned", "quoted"]
+
+_SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|access|auth|credential|private|bearer)"
+_RECORD_WORDS = r"(?i)(commit|sha|md5|checksum|digest|uuid|card|account|order|phone|invoice|isbn|version|revision)"
+_QUIET_PATHS = r"(?i)(^|[/._-])(tests?|examples?|samples?|fixtures?|docs?|mocks?)([/._-]|$)"
+
+
+def common_words(docs: DataFrame, count: int = 2_000, text: str = "text") -> list[str]:
+    """The most frequent words of at least three letters in all of ``docs``."""
+    words = docs.select(F.explode(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")).alias("word"))
+    top = words.filter(F.length("word") >= 3).groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
+    return [r.word for r in top.collect()]
+
+
+def candidates(docs: DataFrame, dictionary: list[str], path: str = "source", text: str = "text") -> DataFrame:
+    """Every candidate with its features.
+
+    Returns ``doc_id``, ``start`` (character offset), ``candidate`` and the
+    features. Null texts have no candidates; a null path is an ordinary one.
+    ``dictionary`` lists lower-case words.
+    """
+    found = docs.filter(F.col(text).rlike(CANDIDATE)).select(
+        "doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
+        F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("runs"), F.split(text, CANDIDATE, -1).alias("between"))
+    spread = found.select("doc_id", "path", "runs", "between", F.posexplode("runs").alias("at", "candidate"))
+
+    def lengths(column: str, count: Column) -> Column:
+        return F.aggregate(F.slice(column, 1, count), F.lit(0), lambda n, part: n + F.length(part))
+
+    before, after = F.element_at("between", F.col("at") + 1), F.element_at("between", F.col("at") + 2)
+    rows = spread.select("doc_id", "path", "candidate", (lengths("runs", F.col("at")) + lengths("between", F.col("at") + 1)).alias("start"),
+                         F.right(before, F.lit(CONTEXT)).alias("before"), F.left(after, F.lit(CONTEXT)).alias("after"))
+    size = F.length("candidate")
+
+    def share(pattern: str) -> Column:
+        return F.regexp_count("candidate", F.lit(pattern)) / size
+
+    pieces = F.array_intersect(F.split(F.lower("candidate"), "[^a-z]+"), F.lit(dictionary).cast("array<string>"))
+    number = {
+        "length": size,
+        "changes": share(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"),
+        "digits": share("[0-9]"),
+        "capitals": share("[A-Z]"),
+        "distinct": F.size(F.array_distinct(F.split("candidate", ""))) / size,
+        "covered": F.aggregate(pieces, F.lit(0), lambda n, word: n + F.length(word)) / size,
+        "quiet_path": F.col("path").rlike(_QUIET_PATHS),
+        "secret_word": F.col("before").rlike(_SECRET_WORDS),
+        "record_word": F.concat_ws(" ", "before", "after").rlike(_RECORD_WORDS),
+        "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$"),
+        "quoted": F.col("before").rlike(r"[\"']$") & F.col("after").rlike(r"^[\"']"),
+    }
+    return rows.select("doc_id", "start", "candidate", *[number[f].cast("double").alias(f) for f in FEATURES])
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+
+
+def fit_secret_filter(findings: DataFrame, label: str = "secret", trees: int = 24, depth: int = 6,
+                      seed: int = 3) -> RandomForestClassificationModel | None:
+    """Fit the forest on candidates labelled 1 (secret) or 0 (false alarm); None without both labels."""
+    rows = checkpointed(findings.filter(F.col(label).isin(0, 1)).select(F.col(label).cast("double").alias("label"), *FEATURES))
+    if rows.select("label").distinct().count() < 2:
+        return None
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(_vectors(rows))
+
+
+def judged(found: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
+    """Candidates with ``score`` (0 to 1) and ``secret`` (at least one half); without a model all stay, scored 1."""
+    keep = ["doc_id", "start", "candidate"]
+    if model is None:
+        return found.select(*keep, F.lit(1.0).alias("score"), F.lit(True).alias("secret"))
+    score = F.element_at(vector_to_array("probability"), 2)
+    return model.transform(_vectors(found)).select(*keep, score.alias("score"), (score >= 0.5).alias("secret"))
+
+
+def scan_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Find the secrets of ``docs`` (``doc_id``, ``source``, ``text``).
+
+    ``labelled`` holds texts with known findings: the same columns, and
+    ``finding`` (the run of characters) with ``secret`` (1 or 0). Returns
+    every candidate of ``docs`` with its score and whether it is a secret.
+    """
+    dictionary = common_words(docs)
+    known = labelled.select("doc_id", F.col("finding").alias("candidate"), "secret").distinct()
+    examples = candidates(labelled.dropDuplicates(["doc_id"]), dictionary).join(known, ["doc_id", "candidate"])
+    return judged(candidates(docs, dictionary), fit_secret_filter(examples))
