@@ -107,15 +107,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     # Equal sets are one node from here on, named by their smallest doc_id.
     nodes = (signed.filter("n_shingles > 0").groupBy("digest", "n_shingles", "sketch", "groups")
              .agg(F.min("doc_id").alias("id")).filter("id IS NOT NULL"))
-    entries = nodes.select(F.explode(table_keys("groups")).alias("key"),
-                           F.struct("id", F.col("n_shingles").alias("n"), "sketch").alias("b"))
-    shared = entries.groupBy("key").agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
-    members = checkpointed(entries.join(shared, "key"))
+    entries = nodes.select(F.explode(table_keys("groups")).alias("key"), "id")
+    shared = entries.groupBy("key").count().filter("count > 1").select("key")
+    about = nodes.select("id", F.struct("id", F.col("n_shingles").alias("n"), "sketch").alias("b"))
+    members = checkpointed(entries.join(shared, "key").join(about, "id").select("key", "b"))
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("b.id").distinct(), "id")
     shingles = checkpointed(texts.mapInPandas(lambda batches: shingle_tables(batches, width), "id long, shingles binary"))
     ids = [F.col("a.id").alias("a"), F.col("b.id").alias("b")]
-    first = members.filter("a.id <> b.id").filter(may_link(threshold)).select(*ids).distinct()
+    first = members.join(members.groupBy("key").agg(F.min("b").alias("a")), "key").filter("a.id <> b.id").filter(may_link(threshold)).select(*ids).distinct()
     links = checkpointed(confirmed(first, shingles, threshold))
     roots = connected_components(links)
 
