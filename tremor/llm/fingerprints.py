@@ -110,7 +110,7 @@ def fingerprint_report(docs: DataFrame, ranges: int = 256) -> DataFrame:
     dealt = rows.repartitionByRange("range").sortWithinPartitions("range", "guest", F.desc_nulls_last("doc_id"), "text")
 
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None  # the document whose successor has not come yet
+        held = None  # the document whose successor has not come yet; none comes where no row has a doc_id
         for batch in batches:
             out = []
             for doc_id, text, guest, span in zip(batch["doc_id"], batch["text"], batch["guest"], batch["range"]):
@@ -124,6 +124,12 @@ def fingerprint_report(docs: DataFrame, ranges: int = 256) -> DataFrame:
             frame = pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                                                "near_edited", "near_next"])
             yield frame.astype({"doc_id": "Int64"})
+        if held:
+            changed = edited(held[1], held[1])
+            mark = fingerprint(changed)
+            yield pd.DataFrame({"doc_id": pd.array([held[0]], "Int64"), "n_chars": len(held[1]),
+                                "edited_sha256": sha256(changed.encode("utf-8", "surrogatepass")).hexdigest(), "fingerprint": held[3],
+                                "edited_fingerprint": mark, "near_edited": likeness(held[3], mark), "near_next": 1.0})
 
     return dealt.mapInPandas(report, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                      "edited_fingerprint string, near_edited double, near_next double")

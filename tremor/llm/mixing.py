@@ -22,6 +22,10 @@ from tremor.llm.frames import checkpointed, free_name, uniform, with_running_tot
 LADDER = 16
 
 
+#: Up to so many sources their quotas go to every task; more are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
+
+
 def mixing_exponent(shares: DataFrame, entropy: float | None, repetition: float | None) -> float:
     """The exponent for a table of source shares (column ``share``, summing to 1).
 
@@ -89,6 +93,8 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", ent
         budget = largest * norm / (largest / total) ** exponent
     quotas = shares.select("_source", all_tokens, F.ceil(F.sqrt("_rows")).alias(bins),
                            (F.col("share") ** exponent / norm * budget).alias(quota))
+    if sources.count() <= BROADCAST_SOURCES:
+        quotas = F.broadcast(quotas)
     # A quota that is a whole number of passes but for rounding opens no further pass.
     passes = F.ceil(F.col(quota) / F.col(all_tokens) - 1e-9)
     drawn = (

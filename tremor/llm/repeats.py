@@ -5,7 +5,7 @@ starts earlier in the corpus. In terms of a suffix array: where the longest
 previous factor of a position reaches that length.
 
 No task could sort the suffixes of a whole corpus, so they are dealt out by
-content. The anchor of a string is its 20-byte piece with the smallest hash;
+content. The anchor of a string is its 16-byte piece with the smallest hash;
 equal strings have equal anchors, so suffixes meet where their anchors do.
 Consecutive starts with the same anchor form a tile. Tiles that occur
 nowhere else drop out, tiles that equal an earlier one are repeats as a
@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 from tremor.llm.frames import checkpointed, ship_package
 
 LENGTH = 100
-_PIECE = 20
+_PIECE = 16
+#: A tile's place is its first start times this, plus its number of starts.
+_STARTS = 128
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _piece_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 20 bytes from each position on."""
+    """A hash of the 16 bytes from each position on."""
     def joined(h: np.ndarray, step: int) -> np.ndarray:
         left = h[:-step]
         return (left ^ (left >> np.uint64(31))) * _MIX + h[step:]
@@ -39,7 +41,7 @@ def _piece_hashes(data: np.ndarray) -> np.ndarray:
     h = data.astype(np.uint64) + np.uint64(1)
     for step in (1, 2, 4, 8):
         h = joined(h, step)
-    return joined(h, _PIECE - 16) * _MIX
+    return (h ^ (h >> np.uint64(31))) * _MIX
 
 
 def tiles(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,8 +70,8 @@ def _tile_table(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 ends = (starts + counts + LENGTH - 1).tolist()
                 whole = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends)]
                 parts.append((np.full(len(starts), doc_id), anchors.view(np.int64), np.array(whole, np.uint64).view(np.int64),
-                              starts, counts))
-            yield pd.DataFrame(dict(zip(("doc_id", "anchor", "tile", "start", "starts"), map(np.concatenate, zip(*parts)))))
+                              starts * _STARTS + counts))
+            yield pd.DataFrame(dict(zip(("doc_id", "anchor", "tile", "place"), map(np.concatenate, zip(*parts)))))
 
 
 def repeated_starts(raw: bytes, begins: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -111,18 +113,20 @@ def _sorted_tiles(group: pd.DataFrame) -> pd.DataFrame:
 def repeated_runs(docs: DataFrame, buckets: int) -> DataFrame:
     """Byte runs (``doc_id``, ``begin``, ``end``) that repeat an earlier string; runs may overlap."""
     texts = docs.filter("doc_id IS NOT NULL AND length(text) > 0").select("doc_id", "text")
-    table = texts.mapInPandas(_tile_table, "doc_id long, anchor long, tile long, start long, starts long")
+    table = texts.mapInPandas(_tile_table, "doc_id long, anchor long, tile long, place long")
     common = table.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     shared = checkpointed(table.join(common, "anchor"))
-    place = F.struct("doc_id", "start")
-    firsts = shared.groupBy("anchor", "tile").agg(F.min(place).alias("first"), F.max("starts").alias("starts"),
-                                                  F.count(F.lit(1)).alias("n"))
+    at = F.struct("doc_id", "place")
+    firsts = shared.groupBy("anchor", "tile").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))
     copies = (shared.join(firsts.filter("n > 1").select("anchor", "tile", "first"), ["anchor", "tile"])
-              .filter(place > F.col("first")))
-    whole = copies.select("doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("starts") + (LENGTH - 1)).alias("end"))
+              .filter(at > F.col("first")))
+    start, starts = (lambda place: F.floor(place / _STARTS)), (lambda place: place % _STARTS)
+    whole = copies.select("doc_id", start(F.col("place")).alias("begin"),
+                          (start(F.col("place")) + starts(F.col("place")) + (LENGTH - 1)).alias("end"))
 
     mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("anchor")
-    wanted = (firsts.join(mixed, "anchor").select(F.col("first.doc_id").alias("doc_id"), F.struct("anchor", "first.start", "starts").alias("t"))
+    tile = F.struct("anchor", start(F.col("first.place")).alias("start"), starts(F.col("first.place")).alias("starts"))
+    wanted = (firsts.join(mixed, "anchor").select("first.doc_id", tile.alias("t"))
               .groupBy("doc_id").agg(F.collect_list("t").alias("tiles")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
