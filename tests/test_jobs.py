@@ -184,7 +184,9 @@ def test_written_catalog_gives_the_same_answers(spark, sf001, tmp_path):
     assert "year" in written.columns
     derived = load_catalog(spark, sf001)
     cols = [c for c in derived.columns]
-    assert written.select(*cols).exceptAll(derived).count() == 0
+    assert written.select(*cols).exceptAll(derived).count() == 0 and derived.exceptAll(written.select(*cols)).count() == 0
+    set_aside = spark.read.parquet(f"{out}/quarantine").count()
+    assert written.count() + set_aside == read_table(spark, sf001, "quake_rows").count()
     plan = lookup.find_earthquakes(written, 57.318, -154.902, 50.0, dt.date(2015, 1, 1), dt.date(2020, 12, 31))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in text
@@ -231,7 +233,7 @@ def test_short_rankings_and_empty_results(spark):
     top = places.top_places(cat, 10).collect()
     assert [(r.rank, r.place, r.n_events) for r in top] == [(1, "Alpha", 1), (2, "Beta", 1)]
     assert places.rank_hotspots(cat.where("false"), 10).count() == 0
-    many = places.rank_hotspots(cat, places.LOCAL_TOP_ROWS + 1).collect()  # the distributed path
+    many = places.rank_hotspots(cat, places.BROADCAST_TOP_ROWS + 1).collect()  # joined by a shuffle
     assert [(r.rank, r.place, r.n_events) for r in many] == [(1, "Alpha", 1), (2, "Beta", 1)]
     found = lookup.find_earthquakes(cat, -40.0, 100.0, 10.0, dt.date(2010, 1, 1), dt.date(2020, 1, 1))
     assert found.count() == 0

@@ -28,35 +28,32 @@ def test_millis_kept_when_asked(spark):
     assert got == dt.datetime(2020, 10, 31, 22, 10, 35, 880000)
 
 
-@pytest.mark.parametrize("text", [
-    "3020-10-31T22:10:35.880Z",  # year out of range
-    "2020-20-31T22:10:35.880Z",  # month 20
-    "2020-10-41T22:10:35.880Z",  # day 41
-    "2020-10-31T32:10:35.880Z",  # hour 32
-    "2020-10-31T22:60:35.880Z",  # minute 60
-    "2020-10-31T22:10:60.880Z",  # second 60
-    "2020-02-30T01:00:00.000Z",  # 30 February
-    "2020-10-31T24:00:00.000Z",  # hour 24
-    "2020-10-09T01:00:00Z",      # no fraction
-    "2012-11-03T17:25:18.2Z",    # one fraction digit
-    " 2011-02-25T20:07:25.344Z",  # leading space
-    "2012/12/15 00:31:09",
-    "1272614423111",
-    "",
-    None,
-    "0999-01-01T00:00:00.000Z",
-    "2020-10-31T22:10:35.880Z\n",
+FORM = "{:04}-{:02}-{:02}T{:02}:{:02}:{:02}.{:03}Z"
+LEAP_EVENING = (2016, 2, 29, 18, 45, 7, 250)
+
+
+@pytest.mark.parametrize("field, value", [(0, 3001), (0, 999), (1, 13), (1, 0), (2, 30), (2, 0), (3, 25), (3, 24), (4, 61), (5, 60)])
+def test_a_field_out_of_range_makes_the_time_null(spark, field, value):
+    parts = list(LEAP_EVENING)
+    parts[field] = value
+    assert one(spark, export_instant, FORM.format(*LEAP_EVENING)) is not None
+    assert one(spark, export_instant, FORM.format(*parts)) is None
+
+
+@pytest.mark.parametrize("change", [
+    lambda t: t.replace(".250", ""), lambda t: t.replace(".250", ".2"), lambda t: " " + t, lambda t: t + "\n",
+    lambda t: t.replace("-", "/"), lambda t: t.replace("T", " "), lambda t: t.rstrip("Z"), lambda t: "1456771507250",
+    lambda t: "", lambda t: None,
 ])
-def test_invalid_times_are_null(spark, text):
-    assert one(spark, export_instant, text) is None
+def test_another_form_makes_the_time_null(spark, change):
+    assert one(spark, export_instant, change(FORM.format(*LEAP_EVENING))) is None
 
 
-def test_order_of_parsed_times_follows_each_field(spark):
-    fields = ["2019-10-31T22:10:35.880Z", "2020-09-30T22:10:35.880Z", "2020-10-30T22:10:35.880Z",
-              "2020-10-31T21:10:35.880Z", "2020-10-31T22:09:35.880Z", "2020-10-31T22:10:34.880Z"]
-    base = one(spark, export_instant, VALID)
-    for text in fields:
-        assert one(spark, export_instant, text) < base
+def test_parsed_times_order_like_their_texts(spark):
+    steps = [dt.timedelta(seconds=7 ** n) for n in range(1, 11)]
+    moments = [dt.datetime(2010, 3, 1) + step for step in steps]
+    texts = [FORM.format(*m.timetuple()[:6], 0) for m in moments]
+    assert [one(spark, export_instant, t) for t in texts] == moments
 
 
 @pytest.mark.parametrize("text,value", [

@@ -5,7 +5,7 @@
 
 ``FOLDER`` holds the tables (``quake_rows.parquet``, ``lookup_requests.parquet`` ...,
 and ``catalog`` once an ingest has written it). ``ingest`` writes ``catalog`` and
-``quarantine`` into ``OUTPUT``.
+``quarantine`` into ``OUTPUT``; with ``--csv``, ``FOLDER`` is a CSV export file or a folder of them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ import sys
 
 from tremor.plans import catalog, forecast, hotspots, lookup, magnitude
 from tremor.session import build_session
-from tremor.sources.tables import ingest_folder
+from tremor.sources.exports import read_export_csv
+from tremor.sources.tables import ingest_folder, ingest_into
 
 JOBS = {
     fn.__name__: fn
@@ -52,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
+    parser.add_argument("--csv", action="store_true", help="ingest CSV exports instead of a folder of tables")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list:
@@ -61,7 +63,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, folder and output are required")
     spark = build_session(args.master)
     if args.job == "ingest":
-        ingest_folder(spark, args.folder, args.output)
+        if args.csv:
+            ingest_into(read_export_csv(spark, args.folder), args.output)
+        else:
+            ingest_folder(spark, args.folder, args.output)
         return 0
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job!r}; see --list")

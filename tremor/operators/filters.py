@@ -43,7 +43,8 @@ def filter_time_range(catalog: DataFrame, start: dt.datetime, end: dt.datetime)
     """Keep rows with ``start <= event_time <= end`` (instants, UTC), of any type."""
     cond = (F.col("event_time") >= utc_instant(start)) & (F.col("event_time") <= utc_instant(end))
     if "year" in catalog.columns:
-        cond = cond & F.col("year").between(start.year, end.year)
+        first, last = (x.astimezone(dt.timezone.utc) if x.tzinfo else x for x in (start, end))
+        cond = cond & F.col("year").between(first.year, last.year)
     return catalog.where(cond)
 
 
@@ -59,9 +60,7 @@ def date_range_condition(start_date: Column, end_date: Column, ts: Column | None
 
 def filter_date_range(catalog: DataFrame, start_date: dt.date, end_date: dt.date) -> DataFrame:
     """Keep rows on whole UTC days from ``start_date`` through ``end_date``, of any type."""
-    cond = (F.col("event_time") >= day_start(start_date)) & (
-        F.col("event_time") < day_start(end_date + dt.timedelta(days=1))
-    )
+    cond = date_range_condition(F.lit(start_date), F.lit(end_date))
     if "year" in catalog.columns:
         cond = cond & F.col("year").between(start_date.year, end_date.year)
     return catalog.where(cond)

@@ -60,6 +60,10 @@ def count_in_circles(catalog: DataFrame, circles: DataFrame, key: str = "request
     aggregation before the shuffle, then attached to every circle.
     """
     quakes = filter_earthquakes(catalog).select("latitude", "longitude", "magnitude")
+    # Few events reach the smallest magnitude asked for; the others need not meet any circle.
+    least = circles.agg(F.min("c_min_magnitude")).first()[0]
+    if least is not None:
+        quakes = filter_min_magnitude(quakes, least)
     pairs = join_circles(quakes, circles)
     m = F.col("magnitude")
     counted = (

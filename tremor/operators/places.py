@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremor.operators.filters import filter_earthquakes
-from tremor.session import ship_by_value
+from tremor.session import checkpointed, ship_by_value
 
 DEFAULT_K = 10
 
-# Rankings of at most this many places are materialized once on the driver.
-LOCAL_TOP_ROWS = 10_000
+# Up to so many ranked places are sent to every task; a longer ranking is joined by a shuffle.
+BROADCAST_TOP_ROWS = 10_000
 
 ship_by_value(__name__)
 
@@ -47,6 +47,11 @@ def daily_place_counts(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _small(top: DataFrame, k: int) -> DataFrame:
+    """A ranking of ``k`` places, marked for broadcast where that is few."""
+    return F.broadcast(top) if k <= BROADCAST_TOP_ROWS else top
+
+
 def _number_top(top: DataFrame, order: list) -> DataFrame:
     """Add ``rank`` 1..k to an already limited table of k rows."""
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -73,19 +78,16 @@ def rank_places(quakes: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """
     placed = quakes.where(F.col("place").isNotNull())
     order = [F.col("n_events").desc(), F.col("place").asc()]
-    top = (
+    # The ranked places are used twice, so they are computed once.
+    top = checkpointed(
         placed.groupBy("place")
         .agg(F.count(F.lit(1)).alias("n_events"), F.min("event_time").alias("_first_time"))
         .orderBy(*order)
         .limit(k)
     )
-    # The k ranked places are used twice; for a modest k they are taken once as a local table.
-    if k <= LOCAL_TOP_ROWS:
-        top = quakes.sparkSession.createDataFrame(top.collect(), top.schema)
     firsts = (
         placed.select("place", "event_time", "id", "latitude", "longitude")
-        .join(F.broadcast(top.select("place", "_first_time")) if k <= LOCAL_TOP_ROWS
-              else top.select("place", "_first_time"), "place")
+        .join(_small(top.select("place", "_first_time"), k), "place")
         .where(F.col("event_time") == F.col("_first_time"))
         .groupBy("place")
         .agg(F.min(F.struct("id", "latitude", "longitude")).alias("_first"))
@@ -112,7 +114,7 @@ def hotspot_events(catalog: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """
     top = top_places(catalog, k).select("rank", "place")
     quakes = placed_earthquakes(catalog)
-    return quakes.join(F.broadcast(top), "place").select("rank", *[c for c in quakes.columns if c != "year"])
+    return quakes.join(_small(top, k), "place").select("rank", *[c for c in quakes.columns if c != "year"])
 
 
 # ---------------------------------------------------------------------------

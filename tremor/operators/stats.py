@@ -146,7 +146,7 @@ def approx_spearman_matrix(df: DataFrame, features: list[str], buckets: int = AP
     cuts = df.approxQuantile(features, probs, relative_error)
     bucketed = df.select(*features)
     for f, c in zip(features, cuts):
-        splits = [float("-inf")] + sorted(set(c)) + [float("inf")]
+        splits = [float("-inf")] + (sorted(set(c)) or [0.0]) + [float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol=f, outputCol=f"_b_{f}", handleInvalid="keep").transform(bucketed)
     sizes = (
         bucketed.select(F.explode(F.array(*[

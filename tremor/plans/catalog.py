@@ -20,7 +20,9 @@ from tremor.schema import CATALOG_COLUMNS, NESTED_EVENT_SCHEMA
 from tremor.session import scratch_path, use_utc
 from tremor.sources import exports
 from tremor.sources.lines import parse_export_lines as parse_lines
-from tremor.sources.tables import days_span, instants_span, load_catalog, read_feed_lines, read_raw_exports
+from tremor.sources.tables import (
+    CATALOG_TABLE, QUARANTINE_TABLE, days_span, ingest_into, instants_span, load_catalog, read_feed_lines, read_raw_exports,
+)
 from tremor.streaming.jobs import VERSIONED_SCHEMA
 from tremor.streaming.tables import Snapshots
 
@@ -45,8 +47,14 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed catalog rows of the raw export rows; rejected rows are left out (see ``exports``)."""
-    return exports.ingest_exports(_raw(spark, folder)).catalog
+    """Ingest the raw export rows and return the typed catalog.
+
+    Writes the catalog (partitioned by year) and the quarantine of rejected
+    rows into a new folder beside the checkpoints, and reads the catalog back.
+    """
+    out = scratch_path(spark, "ingest")
+    ingest_into(_raw(spark, folder), out)
+    return spark.read.parquet(f"{out}/{CATALOG_TABLE}").select(*CATALOG_COLUMNS)
 
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +105,16 @@ def merge_exports_into(spark: SparkSession, raw: DataFrame, table_root: str) ->
 
 
 def parse_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog rows read from raw text lines by field position (rejected lines left out)."""
+    """Catalog rows read from raw text lines by field position.
+
+    Writes them and the quarantine of rejected lines into a new folder
+    beside the checkpoints, and reads the rows back.
+    """
     use_utc(spark)
-    return parse_lines(read_feed_lines(spark, folder)).rows
+    out, parsed = scratch_path(spark, "lines"), parse_lines(read_feed_lines(spark, folder))
+    parsed.rows.write.parquet(f"{out}/{CATALOG_TABLE}")
+    parsed.quarantine.write.parquet(f"{out}/{QUARANTINE_TABLE}")
+    return spark.read.parquet(f"{out}/{CATALOG_TABLE}")
 
 
 def parse_export_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tremor.operators.validation import (
     valid_requests,
     validate_forecast_requests as mark_forecast_requests,
 )
-from tremor.session import use_utc
+from tremor.session import checkpointed, use_utc
 from tremor.sources.tables import load_catalog, read_table
 
 SAMPLE_FORECAST = dict(latitude=57.318, longitude=-154.902, radius_km=50.0, min_magnitude=4.0, years=5)
@@ -96,10 +96,7 @@ def hotspot_forecast(spark: SparkSession, folder: str, radius_km: float = HOTSPO
                      years: int = HOTSPOT_FORECAST["years"], k: int = 10) -> DataFrame:
     """The forecast at each of the top hotspots' representative points."""
     catalog = load_catalog(spark, folder)
-    ranked = places.rank_hotspots(catalog, k)
-    # At most k ranked points, used twice: taken once when k is modest.
-    if k <= places.LOCAL_TOP_ROWS:
-        ranked = spark.createDataFrame(ranked.collect(), ranked.schema)
+    ranked = checkpointed(places.rank_hotspots(catalog, k))  # used twice
     circles = ranked.select(
         "rank", F.col("latitude").alias("c_latitude"), F.col("longitude").alias("c_longitude"),
         F.lit(float(radius_km)).alias("c_radius_km"), F.lit(float(min_magnitude)).alias("c_min_magnitude"),

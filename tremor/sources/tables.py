@@ -23,6 +23,8 @@ from tremor.sources.exports import Ingested, ingest_exports
 
 CATALOG_TABLE = "catalog"
 QUARANTINE_TABLE = "quarantine"
+# Rows of each export file in the catalog and quarantine; written last, when both are finished.
+INGESTED_TABLE = "ingested_files"
 YEAR = "year"
 
 
@@ -36,9 +38,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-# Raw export bytes per task when a small scan is spread out, and the largest input spread at all.
+# Raw export bytes per task when a scan is spread out.
 SPREAD_BYTES_PER_TASK = 1 << 20
-SPREAD_MAX_BYTES = 1 << 30
 
 
 def _input_bytes(df: DataFrame) -> int:
@@ -58,17 +59,14 @@ def spread_scan(df: DataFrame) -> DataFrame:
     Parsing raw text is the costly part of every job over raw rows. A table
     held in one or two large row groups is read by one or two tasks, so such
     a scan is redistributed round-robin over up to one task per core, about
-    one task per MB of input. Only inputs up to ``SPREAD_MAX_BYTES`` are
-    spread, where the extra shuffle is cheap; a large table is read as it is
-    split (it has many splits anyway), and a tiny one is not worth a shuffle.
+    one task per MB of input. A table that is split well is read as it is,
+    and a tiny one is not worth a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
     if splits >= cores:
         return df
     total = _input_bytes(df)
-    if total > SPREAD_MAX_BYTES:
-        return df
     tasks = min(cores, -(-total // SPREAD_BYTES_PER_TASK))
     return df.repartition(tasks) if tasks > splits else df
 
@@ -90,10 +88,15 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _later(instant: dt.datetime, step: dt.timedelta) -> dt.datetime:
+    """``instant + step``, or the last instant there is; no event lies that late."""
+    return instant + step if instant <= dt.datetime.max - step else dt.datetime.max
+
+
 def days_span(start_date: dt.date, end_date: dt.date) -> tuple[dt.datetime, dt.datetime]:
     """The instants of whole UTC days from ``start_date`` through ``end_date``, stop exclusive."""
     return (dt.datetime(start_date.year, start_date.month, start_date.day),
-            dt.datetime(end_date.year, end_date.month, end_date.day) + dt.timedelta(days=1))
+            _later(dt.datetime(end_date.year, end_date.month, end_date.day), dt.timedelta(days=1)))
 
 
 def requests_span(requests: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
@@ -111,20 +114,37 @@ def instants_span(start: dt.datetime, end: dt.datetime) -> tuple[dt.datetime, dt
     """Whole seconds covering ``start`` through ``end`` (UTC), stop exclusive."""
     def utc(x: dt.datetime) -> dt.datetime:
         return x.astimezone(dt.timezone.utc).replace(tzinfo=None) if x.tzinfo else x
-    return utc(start).replace(microsecond=0), utc(end).replace(microsecond=0) + dt.timedelta(seconds=1)
+    return utc(start).replace(microsecond=0), _later(utc(end).replace(microsecond=0), dt.timedelta(seconds=1))
 
 
 def _export_text(instant: dt.datetime) -> str:
-    return instant.strftime("%Y-%m-%dT%H:%M:%S") + ".000Z"
+    return instant.isoformat(timespec="milliseconds") + "Z"
+
+
+def _rows_by_file(raw: DataFrame) -> DataFrame:
+    return raw.groupBy("export_file").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def _covers_exports(spark: SparkSession, folder: str) -> bool:
+    """Whether the ingest finished and no raw row came, went or changed files since."""
+    known = _try_read(spark, f"{folder.rstrip('/')}/{INGESTED_TABLE}")
+    if known is None:
+        return False
+    raw = _try_read(spark, table_path(folder, "quake_rows"))
+    if raw is None:
+        return True
+    both = [F.count(F.lit(1)), F.sum(F.xxhash64("export_file", "n_rows").cast("decimal(38,0)"))]
+    return _rows_by_file(raw).agg(*both).first() == known.agg(*both).first()
 
 
 def load_catalog(spark: SparkSession, folder: str,
                  within: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """The typed catalog of a folder.
 
-    Uses the written ``catalog`` table when one exists (keeping its ``year``
-    partition column, which date filters use for pruning), else derives the
-    catalog from the raw export rows.
+    Uses the written ``catalog`` table when it is finished and covers every
+    raw export row of the folder (keeping its ``year`` partition column,
+    which date filters use for pruning), else derives the catalog from the
+    raw export rows.
 
     ``within`` (UTC instants, start inclusive, stop exclusive, whole
     seconds) is a hint for jobs that only need events in that span; the
@@ -135,7 +155,7 @@ def load_catalog(spark: SparkSession, folder: str,
     """
     use_utc(spark)
     written = _try_read(spark, f"{folder.rstrip('/')}/{CATALOG_TABLE}")
-    if written is not None and set(CATALOG_COLUMNS) <= set(written.columns):
+    if written is not None and _covers_exports(spark, folder):
         if within is not None:
             start, stop = within
             last = stop - dt.timedelta(microseconds=1)
@@ -151,13 +171,13 @@ def load_catalog(spark: SparkSession, folder: str,
 def write_catalog(catalog: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the catalog partitioned by year of ``event_time``.
 
-    Rows are sorted by year and time inside each task, not shuffled: each
-    task keeps one open file at a time, and the time-sorted files give
-    tight row-group statistics for time filters.
+    Rows are dealt to tasks by ranges of time, so a year is written by few
+    tasks, into few files with tight row-group statistics for time filters.
     """
     (
         catalog.select(*CATALOG_COLUMNS)
         .withColumn(YEAR, F.year("event_time"))
+        .repartitionByRange(YEAR, "event_time")
         .sortWithinPartitions(YEAR, "event_time")
         .write.mode(mode)
         .partitionBy(YEAR)
@@ -176,9 +196,15 @@ def write_ingest(ingested: Ingested, catalog_path: str, quarantine_path: str, mo
     write_quarantine(ingested.quarantine, quarantine_path, mode)
 
 
-def ingest_folder(spark: SparkSession, folder: str, out_folder: str) -> None:
-    """Ingest a folder's raw export rows into ``catalog`` and ``quarantine`` tables of ``out_folder``."""
-    use_utc(spark)
-    ingested = ingest_exports(read_raw_exports(spark, folder))
+def ingest_into(raw: DataFrame, out_folder: str) -> None:
+    """Ingest raw export rows into ``catalog`` and ``quarantine`` tables of ``out_folder``."""
+    use_utc(raw.sparkSession)
     base = out_folder.rstrip("/")
-    write_ingest(ingested, f"{base}/{CATALOG_TABLE}", f"{base}/{QUARANTINE_TABLE}")
+    write_ingest(ingest_exports(raw), f"{base}/{CATALOG_TABLE}", f"{base}/{QUARANTINE_TABLE}")
+    if "export_file" in raw.columns:
+        _rows_by_file(raw).write.mode("overwrite").parquet(f"{base}/{INGESTED_TABLE}")
+
+
+def ingest_folder(spark: SparkSession, folder: str, out_folder: str) -> None:
+    """Ingest a folder's raw export rows (``quake_rows``) into ``out_folder``."""
+    ingest_into(read_raw_exports(spark, folder), out_folder)

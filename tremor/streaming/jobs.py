@@ -324,6 +324,9 @@ def start_forecast_table(raw_stream: DataFrame, requests: DataFrame, table_root:
     )
     quakes = _earthquakes(raw_stream).select("latitude", "longitude", "magnitude")
     m = F.col("magnitude")
+    least = requests.agg(F.min("min_magnitude")).first()[0]
+    if least is not None:
+        quakes = quakes.where(m >= F.lit(least))
     counts = (
         join_circles(quakes, circles)
         .where((m >= F.col("c_min_magnitude")) & ~F.isnan(m))
