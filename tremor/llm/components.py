@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.frames import checkpointed
+from tremor.session import checkpointed
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

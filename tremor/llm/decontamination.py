@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.frames import checkpointed, free_name, ship_package
+from tremor.llm.frames import free_name, ship_package
+from tremor.session import checkpointed
 
 WINDOW = 10
 #: Benchmark text that one automaton takes, in characters; more text is searched in further scans.

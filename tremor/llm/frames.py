@@ -10,7 +10,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremor.session import checkpoint_root
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,12 +37,6 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, its lineage cut."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def uniform(*columns: Column) -> Column:
     """A number in [0, 1) fixed by the values of ``columns``."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / F.lit(float(1 << 52))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tremor.llm.decontamination import benchmark_hits
 from tremor.llm.fingerprints import fingerprint_report
-from tremor.llm.frames import checkpointed, read_table
+from tremor.llm.frames import read_table
 from tremor.llm.mixing import mix_sources
 from tremor.llm.near_duplicates import near_duplicate_groups
 from tremor.llm.pages import extract_main_text
@@ -18,6 +18,7 @@ from tremor.llm.quality import RuleEnsemble, bounded_sample, fit_rules, with_sta
 from tremor.llm.repeats import without_repeats
 from tremor.llm.sharding import shard_by_size
 from tremor.llm.toxicity import fit_toxicity, score_toxicity
+from tremor.session import checkpointed
 
 #: Labelled documents that the toxicity model is fitted on, at most: as many of either label.
 TOXICITY_EXAMPLES = 3_000

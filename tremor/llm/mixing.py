@@ -16,7 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.frames import checkpointed, free_name, uniform, with_running_total
+from tremor.llm.frames import free_name, uniform, with_running_total
+from tremor.session import checkpointed
 
 #: Exponents tried in one pass over the sources; each pass narrows the bracket this many times.
 LADDER = 16

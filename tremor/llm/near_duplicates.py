@@ -8,7 +8,7 @@ Documents that share a key are candidates, and links count only after the
 full shingle sets have been compared.
 
 Within a table a group of copies is not expanded into all its pairs. Members
-are compared with one member first. Only where a table entry still holds more
+are compared with the most central one first. Only where a table entry still holds more
 than one component are the members outside its main component compared with
 the rest.
 """
@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremor.llm.components import connected_components
-from tremor.llm.frames import checkpointed, ship_package
+from tremor.llm.frames import ship_package
 from tremor.llm.shingles import shingle_hashes
+from tremor.session import checkpointed
 
 #: Groups in each collection, and minhashes in a group. At similarity 0.8 a pair shares no key once in 14,000 times.
 GROUPS, GROUP_SIZE = 10, 2
@@ -108,15 +109,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     nodes = (signed.filter("n_shingles > 0").groupBy("digest", "n_shingles", "sketch", "groups")
              .agg(F.min("doc_id").alias("id")).filter("id IS NOT NULL"))
     entries = nodes.select(F.explode(table_keys("groups")).alias("key"), "id")
-    shared = entries.groupBy("key").count().filter("count > 1").select("key")
+    shared = entries.groupBy("key").count().filter("count > 1")
     about = nodes.select("id", F.struct("id", F.col("n_shingles").alias("n"), "sketch").alias("b"))
-    members = checkpointed(entries.join(shared, "key").join(about, "id").select("key", "b"))
+    members = checkpointed(entries.join(shared, "key").join(about, "id").select("key", "count", "b"))
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("b.id").distinct(), "id")
     shingles = checkpointed(texts.mapInPandas(lambda batches: shingle_tables(batches, width), "id long, shingles binary"))
-    ids = [F.col("a.id").alias("a"), F.col("b.id").alias("b")]
-    first = members.join(members.groupBy("key").agg(F.min("b").alias("a")), "key").filter("a.id <> b.id").filter(may_link(threshold)).select(*ids).distinct()
+    # Copies differ less from their original than from each other, and it meets them under the most keys.
+    met = members.groupBy(F.col("b.id").alias("id")).agg(F.sum("count").alias("met"))
+    centres = (members.join(met, F.col("b.id") == met["id"]).groupBy("key")
+               .agg(F.max_by("b", F.struct("met", "id")).alias("a")))
+    pair = [F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")]
+    first = members.join(centres, "key").filter("a.id <> b.id").filter(may_link(threshold)).select(*pair).distinct()
     links = checkpointed(confirmed(first, shingles, threshold))
+
     roots = connected_components(links)
 
     placed = members.join(roots, F.col("b.id") == roots["node"], "left").select(
@@ -126,8 +132,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
             .filter("roots > 1").drop("roots"))
     mixed = checkpointed(placed.join(main, "key"))
     outside = mixed.filter("root <> main").select("key", F.col("b").alias("a"), F.col("root").alias("root_a"))
-    rest = (outside.join(mixed, "key").filter("root_a <> root").filter(may_link(threshold)).select(
-        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
+    rest = (outside.join(mixed, "key").filter("root_a <> root").filter(may_link(threshold)).select(*pair).distinct()
+            .join(first, ["a", "b"], "left_anti"))
     more = checkpointed(confirmed(rest, shingles, threshold))
     if not more.isEmpty():
         roots = connected_components(links.union(more))

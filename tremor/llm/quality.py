@@ -17,7 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.frames import checkpointed, free_name, uniform
+from tremor.llm.frames import free_name, uniform
+from tremor.session import checkpointed
 
 STATISTICS = ["chars", "words", "mean_word", "distinct_words", "long_words", "distinct_lines",
               "upper_share", "digit_share", "symbol_share"]

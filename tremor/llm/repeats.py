@@ -23,7 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.frames import checkpointed, ship_package
+from tremor.llm.frames import ship_package
+from tremor.session import checkpointed
 
 LENGTH = 100
 _PIECE = 16
