@@ -34,11 +34,6 @@ def utc_instant(value: dt.datetime) -> Column:
     return F.lit(value)
 
 
-def day_start(day: dt.date) -> Column:
-    """Midnight UTC at the start of ``day`` (the session zone is UTC)."""
-    return F.lit(day).cast("timestamp")
-
-
 def filter_time_range(catalog: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Keep rows with ``start <= event_time <= end`` (instants, UTC), of any type."""
     cond = (F.col("event_time") >= utc_instant(start)) & (F.col("event_time") <= utc_instant(end))
