@@ -203,6 +203,24 @@ def test_compaction_then_later_batches(spark, odd, tmp_path):
     assert same(jobs.read_current_catalog(spark, root), latest_versions(versioned_rows(raw)))
 
 
+def test_daily_counts_keep_the_newest_total_when_compacted(spark, tmp_path):
+    import datetime as dt
+
+    from tremor.streaming.tables import BatchFolders
+
+    day, root = dt.date(2020, 2, 29), str(tmp_path / "daily")
+    out = BatchFolders(root, jobs.DAILY_COUNT_SCHEMA)
+    assert jobs.compact_daily_place_counts(spark, root) is None
+    for batch, changed in enumerate([[(day, "a", 1, 2.0), (day, "b", 5, 1.0)], [(day, "a", 3, 2.5)], [(day, "a", 4, 2.5)]]):
+        out.write(spark.createDataFrame(changed, jobs.DAILY_COUNT_SCHEMA), batch)
+        if batch == 1:
+            assert jobs.compact_daily_place_counts(spark, root) == 1
+    expected = [(day, "a", 4, 2.5), (day, "b", 5, 1.0)]
+    assert sorted(spark_rows(jobs.read_daily_place_counts(spark, root))) == expected
+    assert jobs.compact_daily_place_counts(spark, root) == 2
+    assert sorted(spark_rows(jobs.read_daily_place_counts(spark, root))) == expected
+
+
 def test_replay_after_a_crash_before_commit(spark, odd_exports, tmp_path):
     """A batch whose output was written but whose commit was lost is replayed without double counting."""
     raw, pdf, files = odd_exports

@@ -12,15 +12,17 @@ from tremor.sources.exports import reject_reason
 def ingest_quality_report(raw: DataFrame) -> DataFrame:
     """One row per export file: rows read, accepted, rejected by reason, repeated.
 
-    Two aggregations. The first groups identical rows (every column equal,
-    nulls equal) and counts the copies, tagging each distinct row with its
-    reject reason; the second sums those per file. A file's repeats are its
-    rows minus its distinct rows. Both aggregations combine partially
-    before their shuffle, so a large file is no harder than a small one.
+    Two aggregations. The first counts the copies of identical rows (every
+    column equal, nulls equal), known by a 256-bit digest of their text, so
+    only digests and reject reasons are shuffled; the second sums those per
+    file. A file's repeats are its rows minus its distinct rows. Both
+    aggregations combine partially before their shuffle, so a large file is
+    no harder than a small one.
     """
-    columns = EXPORT_COLUMNS + ["export_file", "fetched_at"]
-    distinct_rows = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    tagged = distinct_rows.select("export_file", "fetched_at", "_copies", reject_reason().alias("_reason"))
+    # JSON leaves null fields out, so a null and an empty text differ.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS)), 256))
+    rows = raw.select("export_file", "fetched_at", reject_reason().alias("_reason"), digest.alias("_digest"))
+    tagged = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     copies, reason = F.col("_copies"), F.col("_reason")
 
     def n_with(r: str):

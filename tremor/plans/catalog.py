@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tremor.operators import filters, shape
 from tremor.operators.quality import ingest_quality_report as quality_report
 from tremor.operators.spatial import with_distance
-from tremor.operators.versions import latest_versions, merge_versions, versioned_rows
+from tremor.operators.versions import latest_versions, versioned_rows
 from tremor.schema import CATALOG_COLUMNS, NESTED_EVENT_SCHEMA
 from tremor.session import scratch_path, use_utc
 from tremor.sources import exports
@@ -23,8 +23,8 @@ from tremor.sources.lines import parse_export_lines as parse_lines
 from tremor.sources.tables import (
     CATALOG_TABLE, QUARANTINE_TABLE, days_span, ingest_into, instants_span, load_catalog, read_feed_lines, read_raw_exports,
 )
-from tremor.streaming.jobs import VERSIONED_SCHEMA
-from tremor.streaming.tables import Snapshots
+from tremor.streaming.jobs import VERSIONED_SCHEMA, compact_current_catalog, read_current_catalog
+from tremor.streaming.tables import BatchFolders
 
 # Sample parameters: the busiest area of the catalog and a week of October 2020.
 SAMPLE_POINT = (57.318, -154.902)
@@ -33,6 +33,8 @@ SAMPLE_START = dt.datetime(2020, 10, 19, 0, 0, 0)
 SAMPLE_END = dt.datetime(2020, 10, 26, 23, 59, 59)
 SAMPLE_DAY = dt.date(2020, 10, 31)
 SAMPLE_MIN_MAGNITUDE = 3.5
+# The current-catalog table is compacted once in so many merges.
+MERGES_PER_COMPACTION = 16
 # Distances are measured from this point (Boston) in the distance report.
 DISTANCE_ORIGIN = (42.3584, -71.0598)
 
@@ -82,26 +84,32 @@ def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality_report(_raw(spark, folder))
 
 
-def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The current catalog: the latest version of every event id."""
-    return latest_versions(versioned_rows(_raw(spark, folder)))
+def upsert_catalog(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Merge the folder's exports into the current catalog and return it: the latest version of every event id.
+
+    ``table_root`` is where the table is kept; by default a new one is made
+    beside the checkpoints.
+    """
+    return merge_exports_into(spark, _raw(spark, folder), table_root or scratch_path(spark, "current-catalog"))
 
 
 def merge_exports_into(spark: SparkSession, raw: DataFrame, table_root: str) -> DataFrame:
     """Merge raw export rows into the current-catalog table kept under ``table_root``.
 
     New ids are inserted and older versions replaced; versions already held
-    or older change nothing. Each merge writes the complete merged table as
-    a new version next to the previous one (readers take the newest
-    finished version), so a failed merge leaves the table as it was, and
-    running the same merge again gives the same table.
+    or older change nothing. A merge appends the incoming versions, and
+    reading takes the newest of each id, so it costs what comes in and not
+    the size of the table; now and then the table is compacted. A failed
+    merge leaves the table as it was. The streaming upsert keeps the same
+    kind of table. One writer at a time may merge into a table.
     """
-    table = Snapshots(table_root, VERSIONED_SCHEMA)
-    held = table.versions(spark)
-    current = table.read(spark)
-    incoming = latest_versions(versioned_rows(raw))
-    table.write(merge_versions(current, incoming), (held[-1] + 1) if held else 0)
-    return table.read(spark)
+    table = BatchFolders(table_root, VERSIONED_SCHEMA)
+    held = table.batch_ids(spark)
+    merge_id = held[-1] + 1 if held else 0
+    table.write(latest_versions(versioned_rows(raw)), merge_id)
+    if merge_id % MERGES_PER_COMPACTION == MERGES_PER_COMPACTION - 1:
+        compact_current_catalog(spark, table_root)
+    return read_current_catalog(spark, table_root)
 
 
 def parse_export_lines(spark: SparkSession, folder: str) -> DataFrame:

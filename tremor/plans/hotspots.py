@@ -175,4 +175,9 @@ def batch_hotspots(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFram
     # far smaller than the events, so it is written once to the checkpoint folder.
     checkpoint_root(spark)
     daily = daily_place_counts(quakes).checkpoint(eager=True)
-    return rank_places_per_request(daily, requests, quakes, k)
+    # Requests for the same dates are answered once, under the smallest of their ids.
+    dates = ["start_date", "end_date"]
+    ranges = requests.groupBy(*dates).agg(F.min("request_id").alias("range_id"))
+    ranked = rank_places_per_request(daily, ranges.withColumnRenamed("range_id", "request_id"), quakes, k)
+    asked = requests.join(ranges, dates).select("request_id", "range_id")
+    return asked.join(ranked.withColumnRenamed("request_id", "range_id"), "range_id").drop("range_id")

@@ -69,27 +69,17 @@ def historical_lookup(spark: SparkSession, folder: str, latitude: float = SAMPLE
     return found.select(*LOOKUP_COLUMNS).orderBy(*strongest_first())
 
 
-def summarize_matches(matches: DataFrame, keys: list[str]) -> DataFrame:
+def summarize_matches(matches: DataFrame, *keys: str) -> DataFrame:
     """Per key: ``n_matches`` and the strongest match's id, place, coordinate and magnitude.
 
-    Hash aggregations only: the largest magnitude per key first, then the
-    few rows at exactly that magnitude are compared on the remaining order
-    columns. No key's matches are gathered in one place.
+    One aggregation that combines partially before its shuffle. Without keys
+    there is one row, with nulls when nothing matches.
     """
-    best = matches.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_matches"), F.max("magnitude").alias("_top"))
-    top_rows = (
-        matches.join(best.select(*keys, "_top"), keys)
-        .where(F.col("magnitude") == F.col("_top"))
-        .groupBy(*keys)
-        .agg(F.min(F.struct("id", "event_time", "latitude", "longitude", F.col("place").isNull().alias("_np"),
-                            "place", "magnitude")).alias("_s"))
-    )
-    return best.join(top_rows, keys, "left").select(
-        *keys, "n_matches",
-        F.col("_s.id").alias("id"), F.col("_s.place").alias("place"),
-        F.col("_s.latitude").alias("latitude"), F.col("_s.longitude").alias("longitude"),
-        F.col("_s.magnitude").alias("magnitude"),
-    )
+    strongest = F.min(F.struct((-F.col("magnitude")).alias("neg"), "id", "event_time", "latitude", "longitude",
+                               F.col("place").isNull().alias("_np"), "place", "magnitude"))
+    summary = matches.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_matches"), strongest.alias("_s"))
+    return summary.select(*keys, "n_matches", *[F.col(f"_s.{c}").alias(c)
+                                                for c in ("id", "place", "latitude", "longitude", "magnitude")])
 
 
 def lookup_summary(spark: SparkSession, folder: str, latitude: float = SAMPLE_LOOKUP["latitude"],
@@ -101,16 +91,7 @@ def lookup_summary(spark: SparkSession, folder: str, latitude: float = SAMPLE_LO
                   start_date=start_date, end_date=end_date)
     catalog = load_catalog(spark, folder, within=days_span(start_date, end_date))
     found = find_earthquakes(catalog, latitude, longitude, radius_km, start_date, end_date)
-    agg = found.agg(
-        F.count(F.lit(1)).alias("n_matches"),
-        F.min(F.struct((-F.col("magnitude")).alias("neg"), "id", "event_time", "latitude", "longitude",
-                       F.col("place").isNull().alias("_np"), "place", "magnitude")).alias("_s"),
-    )
-    return agg.select(
-        "n_matches", F.col("_s.id").alias("id"), F.col("_s.place").alias("place"),
-        F.col("_s.latitude").alias("latitude"), F.col("_s.longitude").alias("longitude"),
-        F.col("_s.magnitude").alias("magnitude"),
-    )
+    return summarize_matches(found)
 
 
 def validate_lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +139,7 @@ def batch_lookup_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid lookup request: number of matches and the strongest match, nulls without one."""
     requests = _valid_lookups(spark, folder)
     matches = request_matches(load_catalog(spark, folder, within=requests_span(requests)), requests)
-    summary = summarize_matches(matches, ["request_id"])
+    summary = summarize_matches(matches, "request_id")
     return (
         requests.select("request_id")
         .join(summary, "request_id", "left")

@@ -34,7 +34,8 @@ from tremor.operators.versions import latest_versions, versioned_rows
 from tremor.schema import CATALOG_SCHEMA, RAW_EXPORT_SCHEMA, VERSIONED_COLUMNS
 from tremor.sources.exports import REASON, ingest_exports
 from tremor.sources.lines import PARSED_COLUMNS, parse_export_lines
-from tremor.streaming.tables import BASE_COLUMN, BATCH_COLUMN, BatchFolders, Snapshots, latest_base
+from tremor.streaming.sources import number_lines
+from tremor.streaming.tables import BATCH_COLUMN, BatchFolders, Snapshots
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -154,7 +155,7 @@ def start_parse_lines(line_stream: DataFrame, rows_root: str, quarantine_root: s
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        parsed = parse_export_lines(batch)
+        parsed = parse_export_lines(number_lines(batch))
         rows_out.write(parsed.rows, batch_id)
         quarantine.write(parsed.quarantine, batch_id)
         batch.unpersist()
@@ -211,39 +212,17 @@ def start_upsert_catalog(raw_stream: DataFrame, versions_root: str, checkpoint:
 
 def read_current_catalog(spark: SparkSession, versions_root: str) -> DataFrame:
     """The current catalog: the newest version of each id over the compacted base and later batches."""
-    base = latest_base(spark, versions_root)
-    batches = BatchFolders(versions_root, VERSIONED_SCHEMA)
-    if base is None:
-        versions = batches.read(spark)
-    else:
-        held = spark.read.schema(VERSIONED_SCHEMA).parquet(base[1])
-        versions = held.unionByName(batches.read(spark, after=base[0]))
-    return latest_versions(versions).select(*VERSIONED_COLUMNS)
+    return latest_versions(BatchFolders(versions_root, VERSIONED_SCHEMA).read_since_base(spark))
 
 
 def compact_current_catalog(spark: SparkSession, versions_root: str) -> int | None:
     """Write the resolved current catalog as a new base covering every batch so far.
 
-    Reads then start from the base and only resolve the batches written
-    after it, so their cost stops growing with the number of batches. Older
-    folders are left in place; the newest finished base wins. Returns the
-    last batch id the base covers (None when there is nothing to compact).
+    Reads then resolve only the batches written after it, so their cost
+    stops growing with the number of batches. Returns the last batch id the
+    base covers (None when there is nothing to compact).
     """
-    batches = BatchFolders(versions_root, VERSIONED_SCHEMA)
-    ids = batches.batch_ids(spark)
-    if not ids:
-        return None
-    last = ids[-1]
-    base = latest_base(spark, versions_root)
-    if base is not None and base[0] >= last:
-        return base[0]
-    versions = batches.read(spark, after=base[0] if base else -1, upto=last)
-    if base is not None:
-        versions = spark.read.schema(VERSIONED_SCHEMA).parquet(base[1]).unionByName(versions)
-    latest_versions(versions).select(*VERSIONED_COLUMNS).write.mode("overwrite").parquet(
-        f"{versions_root.rstrip('/')}/{BASE_COLUMN}={last}"
-    )
-    return last
+    return BatchFolders(versions_root, VERSIONED_SCHEMA).compact(spark, latest_versions)
 
 
 # ---------------------------------------------------------------------------
@@ -279,9 +258,7 @@ def start_daily_place_counts(raw_stream: DataFrame, table_root: str, checkpoint:
     return _start(counts, lambda changed, batch_id: out.write(changed, batch_id), checkpoint, trigger, "update")
 
 
-def read_daily_place_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current (day, place) counts: the newest total of each key over all batches."""
-    changes = BatchFolders(table_root, DAILY_COUNT_SCHEMA).read(spark, with_batch_id=True)
+def _newest_counts(changes: DataFrame) -> DataFrame:
     newest = Window.partitionBy("day", "place").orderBy(F.col(BATCH_COLUMN).desc())
     return (
         changes.withColumn("_pick", F.row_number().over(newest))
@@ -290,6 +267,16 @@ def read_daily_place_counts(spark: SparkSession, table_root: str) -> DataFrame:
     )
 
 
+def read_daily_place_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current (day, place) counts: the newest total of each key over all batches."""
+    return _newest_counts(BatchFolders(table_root, DAILY_COUNT_SCHEMA).read_since_base(spark))
+
+
+def compact_daily_place_counts(spark: SparkSession, table_root: str) -> int | None:
+    """Write the current (day, place) counts as a new base, so reads stop revisiting older batches."""
+    return BatchFolders(table_root, DAILY_COUNT_SCHEMA).compact(spark, _newest_counts)
+
+
 def start_top_hotspots(raw_stream: DataFrame, table_root: str, checkpoint: str, k: int = 10,
                        trigger: dict | None = None) -> StreamingQuery:
     """The ranking of the k busiest places so far, replaced after each batch.
