@@ -125,7 +125,8 @@ def repeated_runs(docs: DataFrame, buckets: int) -> DataFrame:
     whole = copies.select("doc_id", start(F.col("place")).alias("begin"),
                           (start(F.col("place")) + starts(F.col("place")) + (LENGTH - 1)).alias("end"))
 
-    mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("anchor")
+    mixed = (shared.groupBy("anchor").agg(F.min("tile").alias("least"), F.max("tile").alias("most"))
+             .filter("least < most").select("anchor"))
     tile = F.struct("anchor", start(F.col("first.place")).alias("start"), starts(F.col("first.place")).alias("starts"))
     wanted = (firsts.join(mixed, "anchor").select("first.doc_id", tile.alias("t"))
               .groupBy("doc_id").agg(F.collect_list("t").alias("tiles")))
@@ -134,12 +135,15 @@ def repeated_runs(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["tiles"]):
+                if found is None:
+                    continue
                 raw = text.encode("utf-8", "surrogatepass")
                 rows += [(doc_id, t["anchor"], t["start"], t["starts"], raw[t["start"]:t["start"] + t["starts"] + LENGTH - 1])
                          for t in found]
             yield pd.DataFrame(rows, columns=["doc_id", "anchor", "start", "starts", "bytes"])
 
-    pieces = texts.join(wanted, "doc_id").mapInPandas(cut, "doc_id long, anchor long, start long, starts long, bytes binary")
+    # Joined just as the spans are in the end, so that Spark shuffles the texts once for both.
+    pieces = docs.select("doc_id", "text").join(wanted, "doc_id", "left").mapInPandas(cut, "doc_id long, anchor long, start long, starts long, bytes binary")
     part = (pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
             .applyInPandas(_sorted_tiles, "doc_id long, begin long, end long"))
     return whole.union(part)
