@@ -30,6 +30,8 @@ LENGTH = 100
 _PIECE = 16
 #: A tile's place is its first start times this, plus its number of starts.
 _STARTS = 128
+#: Anchors are sorted together until they have about this many suffixes.
+_SORTED_AT_ONCE = 20_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,6 +100,9 @@ def _sorted_tiles(group: pd.DataFrame) -> pd.DataFrame:
     out = []
     sizes, starts = group["bytes"].str.len().to_numpy(np.int64), group["starts"].to_numpy(np.int64)
     edges = np.concatenate(([0], np.flatnonzero(np.diff(group["anchor"].to_numpy())) + 1, [len(group)]))
+    # Equal suffixes have equal anchors, so many small anchors can share one sort.
+    ahead = np.concatenate(([0], np.cumsum(starts)))[edges] // _SORTED_AT_ONCE
+    edges = edges[np.concatenate(([True], ahead[1:-1] != ahead[:-2], [True]))]
     for a, b in zip(edges[:-1], edges[1:]):
         known = repeated_starts(b"".join(group["bytes"].iloc[a:b]), np.cumsum(sizes[a:b]) - sizes[a:b], starts[a:b])
         row = np.repeat(np.arange(a, b), starts[a:b])
