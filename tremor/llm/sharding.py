@@ -44,10 +44,12 @@ def shard_by_size(rows: DataFrame, key: str, size: str, shards: int) -> DataFram
     ranges = bins_for(count)
     cuts = sampled_splitters(rows, key, size, ranges, total)
     number = free_name(rows, "number")
-    cut = Bucketizer(splits=[float("-inf"), *(cuts or [0.0]), float("inf")], inputCol=number, outputCol=span,
-                     handleInvalid="keep")
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
+    cut = Bucketizer(splits=splits, inputCol=number, outputCol=span, handleInvalid="keep")
     ranged = cut.transform(rows.withColumn(tie, F.xxhash64(*rows.columns))
                            .withColumn(number, F.col(key).cast("double"))).drop(number)
+    # A null key has no range; its rows get one after all others, that of NaN included.
+    ranged = ranged.withColumn(span, F.coalesce(F.col(span), F.lit(float(len(splits)))))
     heavy = (ranged.groupBy(F.col(span).alias("_range")).agg(F.sum(size).alias("_size"))
              .select("_range", F.ceil(F.col("_size") * ranges / (2 * max(1, total))).alias(parts)))
     divided = (ranged.join(heavy, ranged[span] == heavy["_range"]).drop("_range")
