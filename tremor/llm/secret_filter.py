@@ -1,10 +1,12 @@
 """Secrets left in texts: pattern candidates, and a random forest that removes false alarms.
 
-Any long run of token characters with a digit in it is a candidate. The forest
-judges it by its length, the changes between kinds of characters, how much of
-it dictionary words cover, the path of the text and the words next to it. It
-learns from findings that people have labelled. Only built-in column functions
-and Spark's own forest are used.
+Candidates are long runs of token characters with a digit or the beginning of a
+known kind of key in them, and, whatever their length and characters, values
+assigned to names such as password, secret or key, and passwords in URLs. The
+forest judges them by their length, the changes between kinds of characters,
+how much of them dictionary words cover, the path of the text and the words
+next to them. It learns from findings that people have labelled. Only built-in
+column functions and Spark's own forest are used.
 """
 
 from __future__ import annotations
@@ -18,11 +20,22 @@ from pyspark.sql import functions as F
 from tremor.session import checkpointed
 
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+_TOKEN = "[A-Za-z0-9+/_=-]"
+#: Beginnings of keys that may hold no digit.
+_KEY_STARTS = (r"(?<![A-Za-z0-9])(?:A(?:KIA|SIA|GPA|IDA|ROA|IPA|NPA|NVA)[A-Z]{16}|AIza|eyJ|gh[pousr]_|github_pat_|glpat-|npm_|"
+               r"xox[a-z]-|[srp]k[_-](?:live|test|proj|ant)|sk-|hf_)")
+#: Long runs of token characters. The first group of each pattern is what stands before the candidate.
+RUN = rf"()(?<!{_TOKEN})(?={_TOKEN}{{16}})(?=[A-Za-z+/_=-]*(?:[0-9]|{_KEY_STARTS})){_TOKEN}+"
+#: Values assigned to a telling name: to the closing quote, or to the next white space where there is none.
+ASSIGNED = (r"((?:(?i:passw|passphrase|passcode|pwd|secret|token|api.?key|credential|bearer|auth)|(?<![A-Za-z])(?:pass|key|pin)|"
+            r"Pass|PASS|Key|KEY)[\w.-]*+[\"'`\])\\]*+\h*+[=:>]{1,3}+\h*+[\"'`]?+)"
+            r"(?:(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)|[^\s\"'`<]+)")
+#: Passwords between the user and the host of a URL.
+IN_URL = r"(://[^\s/:@]*+:)[^\s/\"'<>]+(?=@)"
 #: Characters of text on either side in which neighbouring words are looked for.
 CONTEXT = 40
 FEATURES = ["length", "changes", "digits", "capitals", "distinct", "covered", "quiet_path",
-            "secret_word", "record_word", "assigned", "quoted"]
+            "secret_word", "record_word", "assigned", "quoted", "in_url"]
 
 _SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|access|auth|credential|private|bearer)"
 _RECORD_WORDS = r"(?i)(commit|sha|md5|checksum|digest|uuid|card|account|order|phone|invoice|isbn|version|revision)"
@@ -41,19 +54,30 @@ def candidates(docs: DataFrame, dictionary: list[str], path: str = "source", tex
 
     Returns ``doc_id``, ``start`` (character offset), ``candidate`` and the
     features. Null texts have no candidates; a null path is an ordinary one.
-    ``dictionary`` lists lower-case words.
+    ``dictionary`` lists lower-case words. An assigned value and a longer run
+    around it are two candidates.
     """
-    found = docs.filter(F.col(text).rlike(CANDIDATE)).select(
-        "doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
-        F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("runs"), F.split(text, CANDIDATE, -1).alias("between"))
-    spread = found.select("doc_id", "path", "runs", "between", F.posexplode("runs").alias("at", "candidate"))
+    def matches(pattern: str) -> Column:
+        return F.when(F.col(text).rlike(pattern), F.struct(
+            F.lit(pattern == RUN).alias("run"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("runs"),
+            F.regexp_extract_all(text, F.lit(pattern), 1).alias("leads"), F.split(text, pattern, -1).alias("between")))
+
+    found = docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
+                        F.explode(F.array(*[matches(p) for p in (RUN, ASSIGNED, IN_URL)])).alias("found"))
+    spread = found.filter(F.col("found").isNotNull()).select("doc_id", "path", "found.*").select(
+        "*", F.posexplode("runs").alias("at", "match"))
 
     def lengths(column: str, count: Column) -> Column:
         return F.aggregate(F.slice(column, 1, count), F.lit(0), lambda n, part: n + F.length(part))
 
-    before, after = F.element_at("between", F.col("at") + 1), F.element_at("between", F.col("at") + 2)
-    rows = spread.select("doc_id", "path", "candidate", (lengths("runs", F.col("at")) + lengths("between", F.col("at") + 1)).alias("start"),
+    lead = F.element_at("leads", F.col("at") + 1)
+    before, after = F.concat(F.element_at("between", F.col("at") + 1), lead), F.element_at("between", F.col("at") + 2)
+    rows = spread.select("doc_id", "path", "run", F.expr("substring(match, length(leads[at]) + 1)").alias("candidate"),
+                         (lengths("runs", F.col("at")) + lengths("between", F.col("at") + 1) + F.length(lead)).alias("start"),
                          F.right(before, F.lit(CONTEXT)).alias("before"), F.left(after, F.lit(CONTEXT)).alias("after"))
+    # A value that is a whole run has been found as one already.
+    whole = (F.regexp_extract("candidate", RUN, 0) == F.col("candidate")) & ~F.col("before").rlike(f"{_TOKEN}$") & ~F.col("after").rlike(f"^{_TOKEN}")
+    rows = rows.filter(F.col("run") | ~whole)
     size = F.length("candidate")
 
     def share(pattern: str) -> Column:
@@ -72,6 +96,7 @@ def candidates(docs: DataFrame, dictionary: list[str], path: str = "source", tex
         "record_word": F.concat_ws(" ", "before", "after").rlike(_RECORD_WORDS),
         "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$"),
         "quoted": F.col("before").rlike(r"[\"']$") & F.col("after").rlike(r"^[\"']"),
+        "in_url": F.col("before").rlike(r"[^\s/@]:$") & F.col("after").startswith("@"),
     }
     return rows.select("doc_id", "start", "candidate", *[number[f].cast("double").alias(f) for f in FEATURES])
 
