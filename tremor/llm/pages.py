@@ -11,6 +11,7 @@ page to page (menus of related links, adverts) go by their element or its name.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,22 +35,28 @@ _NAMED_ASIDE = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar|"
     r"aside|complementary|contentinfo|comments?|disqus|repl(y|ies)|cookies?|consent|notices?|popup|modal|newsletter|"
     r"subscribe|signup|login|search|share|sharing|social|related|recommended|widgets?|pagination|pager)(?![a-z])", re.I)
+#: Those that name comments, adverts and forms, which also stand inside articles.
+_NAMED_INSERT = re.compile(r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|repl(y|ies)|newsletter|subscribe|"
+                           r"signup|login)(?![a-z])", re.I)
 _MAIN = re.compile(r"(?<![a-z])main(?![a-z])", re.I)
 
 
 class _Lines(HTMLParser):
-    """Collects text lines with whether they stand in the article and whether in a part around it."""
+    """Collects text lines with the marks and names of the elements they stand in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        #: Line, stands in the article, in an element never part of it, numbers of the named parts around, number of the article.
+        self.lines: list[tuple[str, bool, bool, tuple[int, ...], int]] = []
+        self.open: list[tuple[str, bool, bool, tuple[int, ...], int]] = []
+        self.inserts: list[bool] = []  # for each named part, whether its name is one of comments, adverts and forms
+        self.articles: list[tuple[int, ...]] = [()]  # the named parts around each article; number 0 is none
         self.text: list[str] = []
 
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((line, *(self.open[-1][1:] if self.open else (False, False))))
+            self.lines.append((line, *(self.open[-1][1:] if self.open else (False, False, (), 0))))
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -59,12 +66,38 @@ class _Lines(HTMLParser):
             return
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        _, article, aside = self.open[-1] if self.open else ("", False, False)
+        _, article, aside, parts, number = self.open[-1] if self.open else ("", False, False, (), 0)
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         inside = article or tag in ("article", "main") or bool(named and _MAIN.search(named))
         # A heading block inside the article belongs to it.
-        around = tag in _ASIDE and not (article and tag == "header") or bool(named and _NAMED_ASIDE.search(named))
-        self.open.append((tag, inside, aside or (around and tag not in ("html", "body"))))
+        around = tag in _ASIDE and not (article and tag == "header")
+        if named and tag not in ("html", "body"):
+            insert = bool(_NAMED_INSERT.search(named))
+            names = {m[0].lower() for m in _NAMED_ASIDE.finditer(named)} - ({"header"} if article else set())
+            if insert or names and all(element[0] != "article" for element in self.open):
+                parts = (*parts, len(self.inserts))
+                self.inserts.append(insert)
+        if tag in ("article", "main") and (tag == "article" or not article):
+            number = len(self.articles)
+            self.articles.append(parts)
+        self.open.append((tag, inside, aside or around, parts, number))
+
+    def holders(self) -> set[int]:
+        """Named parts that hold the article, such as a layout named after its sidebar.
+
+        The article is the longest one marked, if possible outside comments
+        and adverts; without a mark it is the page. A part with over half of
+        its text holds it too, unless named after comments, adverts or forms.
+        """
+        texts, held = Counter(), Counter()
+        for line, _, aside, parts, number in self.lines:
+            if not aside:
+                texts[number] += len(line)
+                held.update({(number, part): len(line) for part in parts})
+        article = max((n for n in texts if n), default=0,
+                      key=lambda n: (not any(self.inserts[p] for p in self.articles[n]), texts[n]))
+        most = {p for (n, p), size in held.items() if n == article and 2 * size > texts[n] and not self.inserts[p]}
+        return most.union(self.articles[article])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -84,7 +117,8 @@ def page_lines(html: str | None) -> list[tuple[str, bool, bool]]:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return parser.lines
+    holders = parser.holders()
+    return [(line, article, aside or not holders.issuperset(parts)) for line, article, aside, parts, _ in parser.lines]
 
 
 def main_text(lines: list[tuple[str, bool, bool]], neighbour: list[tuple[str, bool, bool]] | None) -> str:
