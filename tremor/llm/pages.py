@@ -11,6 +11,7 @@ page to page (menus of related links, adverts) go by their element or its name.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -20,7 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremor.llm.alignment import common_positions
-from tremor.llm.frames import ship_package
+from tremor.llm.frames import ship_package, uniform
+
+#: Pages in a range on average, and sampled keys for each range.
+RANGE_PAGES, OVERSAMPLING = 64, 8
+#: Ranges at most; more pages make them longer.
+MAX_RANGES = 4096
 
 #: Elements without closing tags.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -129,6 +135,42 @@ def main_text(lines: list[tuple[str, bool, bool]], neighbour: list[tuple[str, bo
     return "\n".join(line for line, article in own if article or not marked)
 
 
+def dealt_by_range(rows: DataFrame) -> DataFrame:
+    """Deal pages out by ranges of host, path and page_id, with copies of the neighbours beyond each range.
+
+    Adds ``range`` and ``guest`` (above 0 for a copy). Where a range ends
+    inside a host, its last page also goes to the next range, and that
+    range's first page to this one.
+    """
+    keys = ["host", "path", F.coalesce("page_id", F.lit(-(1 << 63))).alias("id")]
+    count = rows.count()
+    ranges = max(1, min(MAX_RANGES, count // RANGE_PAGES))
+    drawn = rows.filter(uniform(F.col("host"), F.col("path"), F.col("page_id")) < ranges * OVERSAMPLING / max(1, count))
+    starts = sorted({tuple(r) for r in drawn.select(*keys).collect()})[OVERSAMPLING::OVERSAMPLING]
+
+    def homes(copies: dict[tuple, list[int]]):
+        shared = rows.sparkSession.sparkContext.broadcast((starts, copies))
+
+        @F.pandas_udf("array<int>")
+        def places(hosts: pd.Series, paths: pd.Series, ids: pd.Series) -> pd.Series:
+            """The range of a page, then those that need a copy of it."""
+            cuts, guests = shared.value
+            return pd.Series([[bisect_right(cuts, key), *guests.get(key, ())] for key in zip(hosts, paths, ids.tolist())], dtype=object)
+
+        return places(*keys)
+
+    ends = (rows.select(F.struct(*keys).alias("key"), F.element_at(homes({}), 1).alias("range"))
+            .groupBy("range").agg(F.min("key").alias("first"), F.max("key").alias("last")).collect())
+    ends.sort(key=lambda r: r["range"])
+    copies: dict[tuple, list[int]] = {}
+    for one, two in zip(ends, ends[1:]):
+        if one["last"].host and one["last"].host == two["first"].host:
+            copies.setdefault(tuple(one["last"]), []).append(two["range"])
+            copies.setdefault(tuple(two["first"]), []).append(one["range"])
+    return (rows.select("*", F.posexplode(homes(copies)).alias("guest", "range"))
+            .repartitionByRange("range").sortWithinPartitions("range", "host", "path", "page_id"))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page (columns ``page_id``, ``url``, ``html``).
 
@@ -138,31 +180,38 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     only page and pages without a URL have none. Null html is an empty page.
     """
     ship_package(pages.sparkSession)
-    rows = pages.select("page_id", "url", "html",
-                        F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][^:/]*:)?//([^/?#]*)", 1)).alias("host"),
-                        F.regexp_extract("url", r"^(?:[A-Za-z][^:/]*:)?//[^/?#]*([^?#]*)", 1).alias("path"))
-    ordered = rows.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    url = F.coalesce("url", F.lit(""))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
+                        F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][^:/]*:)?//([^/?#]*)", 1)).alias("host"),
+                        F.regexp_extract(url, r"^(?:[A-Za-z][^:/]*:)?//[^/?#]*([^?#]*)", 1).alias("path"))
+    ordered = dealt_by_range(rows)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = waiting = None
 
-        def done(page, neighbour) -> tuple:
+        def done(page, neighbour) -> list[tuple]:
+            if page[4]:  # a copy; its own range returns it
+                return []
             text = main_text(page[3], neighbour[3] if neighbour else None)
-            return page[0], page[1], text, len(text)
+            return [(page[0], page[1], text, len(text))]
+
+        def frame(out: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(out, columns=["page_id", "url", "text", "n_chars"]).astype({"page_id": "Int64"})
 
         for batch in batches:
             out = []
-            for page_id, url, html, host in zip(batch["page_id"], batch["url"], batch["html"], batch["host"]):
-                page = (page_id, url, host, page_lines(html))
-                near = before if before and host and before[2] == host else None
+            ids = batch["page_id"].astype("Int64")
+            for page_id, url, html, host, guest, span in zip(ids, batch["url"], batch["html"], batch["host"], batch["guest"], batch["range"]):
+                page = (page_id, url, (span, host), page_lines(html), guest)
+                near = before if before and host and before[2] == page[2] else None
                 if waiting:
-                    out.append(done(waiting, page if host and waiting[2] == host else None))
+                    out += done(waiting, page if host and waiting[2] == page[2] else None)
                 waiting = None if near else page
                 if near:
-                    out.append(done(page, near))
+                    out += done(page, near)
                 before = page
-            yield pd.DataFrame(out, columns=["page_id", "url", "text", "n_chars"])
+            yield frame(out)
         if waiting:
-            yield pd.DataFrame([done(waiting, None)], columns=["page_id", "url", "text", "n_chars"])
+            yield frame(done(waiting, None))
 
     return ordered.mapInPandas(extract, "page_id long, url string, text string, n_chars long")
