@@ -9,13 +9,13 @@ match is followed word by word to both sides; it counts if it covers a window.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremor.llm.frames import free_name, ship_package
@@ -56,13 +56,15 @@ class Passages:
     def joined(words: list[bytes]) -> str:
         return " " + b" ".join(words).decode("latin-1") + " "
 
-    def search(self, text: str | None) -> tuple[int, list[int], list[str], list[tuple[int, int]]]:
-        """Number of words, hit words, items found and the hit stretches as offsets in ``text``."""
+    def search(self, text: str | None, hits: Iterable[int] = (),
+               names: Iterable[str] = ()) -> tuple[int, list[int], list[str], list[tuple[int, int]]]:
+        """Number of words, hit words, items found and the hit stretches as offsets in ``text``.
+
+        ``hits`` and ``names`` are hit words and items that other automata have found in the text.
+        """
         words = folded_words(text)
-        if not words or not len(self.automaton):
-            return len(words), [], [], []
-        ends, hits, names, spaces = None, set(), set(), self.joined(words)
-        for end, (size, found) in self.automaton.iter(spaces):
+        ends, hits, names = None, set(map(int, hits)), set(names)
+        for end, (size, found) in self.automaton.iter(self.joined(words)) if words and len(self.automaton) else ():
             if ends is None:
                 ends = {e: i for i, e in enumerate(accumulate(len(w) + 1 for w in words))}
             first = ends[end] - size + 1
@@ -113,21 +115,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, name: str, text: str =
         shared = spark.sparkContext.broadcast(tuple(sorted((r.item, r.text) for r in rows)))
 
         @F.pandas_udf(_FOUND)
-        def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
             passages = _passages(shared.value, window)
             for batch in batches:
-                yield pd.DataFrame([passages.search(t) for t in batch], columns=["n_words", "hits", "items", "spans"])
+                yield pd.DataFrame([passages.search(*row) for row in zip(*batch)], columns=["n_words", "hits", "items", "spans"])
 
         if block == 0:
-            docs = docs.withColumn(name, search(docs[text]))
+            docs = docs.withColumn(name, search(docs[text], F.array().cast("array<int>"), F.array().cast("array<string>")))
         else:
-            more = free_name(docs, "more")
-            both = checkpointed(docs).withColumn(more, search(F.col(text)))
-
-            def union(part: str) -> Column:
-                return F.array_union(f"{name}.{part}", f"{more}.{part}").alias(part)
-
-            docs = both.withColumn(name, F.struct(f"{name}.n_words", union("hits"), union("items"), union("spans"))).drop(more)
+            docs = checkpointed(docs).withColumn(name, search(F.col(text), F.col(f"{name}.hits"), F.col(f"{name}.items")))
     return docs
 
 
