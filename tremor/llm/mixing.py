@@ -96,8 +96,10 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", ent
                            (F.col("share") ** exponent / norm * budget).alias(quota))
     if sources.count() <= BROADCAST_SOURCES:
         quotas = F.broadcast(quotas)
-    # A quota that is a whole number of passes but for rounding opens no further pass.
-    passes = F.ceil(F.col(quota) / F.col(all_tokens) - 1e-9)
+    # In whole tokens: a quota that is a whole number but for rounding is that number.
+    nearest = F.round(quota)
+    whole = F.when(F.abs(F.col(quota) - nearest) <= F.col(quota) * 1e-12, nearest).otherwise(F.ceil(quota)).cast("long")
+    passes = F.ceil(whole / F.col(all_tokens))
     drawn = (
         counted.join(quotas, counted[origin] == quotas["_source"]).drop("_source")
         .filter(passes > 0)
@@ -106,5 +108,5 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", ent
         .withColumn(bin_, F.floor(uniform(F.col(tie)) * F.col(bins)))
     )
     placed = with_running_total(drawn, [origin, "pass"], [bin_], [F.col(tie)], tokens, ahead, rank)
-    position = (F.col("pass") * F.col(all_tokens) + F.col(ahead)) / F.col(quota)
-    return placed.withColumn("position", position).filter(F.col("position") < 1 - 1e-9).drop(*names.values())
+    taken = F.col("pass") * F.col(all_tokens) + F.col(ahead)
+    return placed.filter(taken < whole).withColumn("position", taken / F.col(quota)).drop(*names.values())
