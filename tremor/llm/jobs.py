@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tremor.llm.decontamination import benchmark_hits
 from tremor.llm.fingerprints import fingerprint_report
 from tremor.llm.frames import read_table
+from tremor.llm.licenses import find_licenses
 from tremor.llm.mixing import mix_sources
 from tremor.llm.near_duplicates import near_duplicate_groups
 from tremor.llm.pages import extract_main_text
 from tremor.llm.quality import RuleEnsemble, bounded_sample, fit_rules, with_statistics
 from tremor.llm.repeats import without_repeats
+from tremor.llm.search import search
 from tremor.llm.sharding import shard_by_size
 from tremor.llm.toxicity import fit_toxicity, score_toxicity
 from tremor.session import checkpointed
@@ -112,3 +114,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten documents nearest in wording to each benchmark item."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the licences that every document names or quotes."""
+    return find_licenses(read_table(spark, folder, "documents"))
