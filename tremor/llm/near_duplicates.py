@@ -8,9 +8,10 @@ Documents that share a key are candidates, and links count only after the
 full shingle sets have been compared.
 
 Within a table a group of copies is not expanded into all its pairs. Members
-are compared with the most central one first. Only where a table entry still holds more
-than one component are the members outside its main component compared with
-the rest.
+are compared with the most central one first. Where a table entry still holds
+more than one component after that, the remaining links are looked up by what
+sets its members apart from the central one: a document that is not linked to
+the centre can only link with one that shares half of its differences.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ MINHASHES = 2 * GROUPS * GROUP_SIZE
 #: Two bits of each of the first 32 minhashes make a sketch. Alike documents differ in more of them than this less than once in 100,000 times.
 SKETCH_MISSES = 16
 
+#: Members of a table entry up to which all its remaining pairs are compared.
+PAIRED_ENTRY = 16
+
 _FAMILY = np.random.default_rng(11).integers(0, 1 << 32, (2, MINHASHES, 1), dtype=np.uint32)
 _FAMILY[0] |= np.uint32(1)
 _EVEN_BITS = 0x5555555555555555
@@ -91,6 +95,50 @@ def confirmed(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFr
     return pairs.join(of_a, "a").join(of_b, "b").filter(alike("set_a", "set_b")).select("a", "b")
 
 
+def differences(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """The shingles that only one of a member and its centre has, and whether the two are linked."""
+    percent = round(threshold * 100)
+    for batch in batches:
+        linked, found = [], []
+        for centre, member in zip(batch["set_a"], batch["set_b"]):
+            centre, member = np.frombuffer(centre, np.int64), np.frombuffer(member, np.int64)
+            differ = np.setxor1d(centre, member, assume_unique=True)
+            shared = (len(centre) + len(member) - len(differ)) // 2
+            linked.append(100 * shared >= percent * (shared + len(differ)))
+            found.append(differ)
+        yield pd.DataFrame({"centre": batch["a"], "id": batch["b"], "centre_n": [len(c) // 8 for c in batch["set_a"]],
+                            "linked": linked, "differ": found})
+
+
+def pairs_by_differences(told: DataFrame, about: DataFrame, threshold: float) -> DataFrame:
+    """Candidates ``a``, ``b`` among members of the same centre of which ``a`` is not linked to it.
+
+    Let d be the number of differences from the centre and s the total size of
+    the sets. A pair links if its members differ by at most s * r from each other,
+    r = (1 - t) / (1 + t), while ``a`` differs by more from the centre. So they must
+    share at least (d of a + d of b - s * r) / 2 differences, which is over half
+    of those of ``b``. Hence one of the first half of b's differences, the rarest in
+    front, is shared, and enough of them follow it.
+    """
+    ratio = (1 - threshold) / (1 + threshold)
+    # Differences of more than a twentieth of a centre's members: at most twenty times as many as a member has.
+    members = told.groupBy("centre").agg(F.count(F.lit(1)).alias("members"))
+    common = (told.select("centre", F.explode("differ").alias("shingle")).groupBy("centre", "shingle").count()
+              .join(members, "centre").filter("20 * count > members").groupBy("centre")
+              .agg(F.transform(F.sort_array(F.collect_list(F.struct("count", "shingle"))), lambda s: s["shingle"]).alias("common")))
+    known = told.join(common, "centre", "left").join(about, "id").withColumn("d", F.size("differ"))
+    common = F.coalesce("common", F.slice("differ", 1, 0))
+    ordered = F.concat(F.array_except("differ", common), F.array_intersect(common, "differ"))
+    shared = (F.col("d") + (F.col("centre_n") - F.col("b.n")) * ratio) / 2
+    first = F.col("d") - F.greatest(F.floor(shared + 1e-6), F.lit(0)).cast("int")
+    telling = known.select("centre", "b", "root", "d", F.posexplode(F.slice(ordered, F.lit(1), F.greatest(first, F.lit(0)))).alias("at", "shingle"))
+    apart = known.filter("NOT linked").select(
+        "centre", F.explode("differ").alias("shingle"), F.col("b").alias("a"), F.col("root").alias("root_a"), F.col("d").alias("d_a"))
+    needed = F.col("d_a") + F.col("d") - (F.col("a.n") + F.col("b.n")) * ratio
+    return (apart.join(telling, ["centre", "shingle"]).filter("root_a <> root")
+            .filter(2 * (F.col("d") - F.col("at")) >= needed - 1e-6).filter(may_link(threshold)))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row for each row of ``docs`` (columns ``doc_id``, ``text``) with its group of near-duplicates.
 
@@ -118,23 +166,36 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     # Copies differ less from their original than from each other, and it meets them under the most keys.
     met = members.groupBy(F.col("b.id").alias("id")).agg(F.sum("count").alias("met"))
     centres = (members.join(met, F.col("b.id") == met["id"]).groupBy("key")
-               .agg(F.max_by("b", F.struct("met", "id")).alias("a")))
+               .agg(F.max("met").alias("met"), F.max_by("b", F.struct("met", "id")).alias("a")))
     pair = [F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")]
-    first = members.join(centres, "key").filter("a.id <> b.id").filter(may_link(threshold)).select(*pair).distinct()
+    first = members.join(centres.drop("met"), "key").filter("a.id <> b.id").filter(may_link(threshold)).select(*pair).distinct()
     links = checkpointed(confirmed(first, shingles, threshold))
 
     roots = connected_components(links)
 
     placed = members.join(roots, F.col("b.id") == roots["node"], "left").select(
-        "key", "b", F.coalesce("root", "b.id").alias("root"))
+        "key", "count", "b", F.coalesce("root", "b.id").alias("root"))
     main = (placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
             .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
             .filter("roots > 1").drop("roots"))
     mixed = checkpointed(placed.join(main, "key"))
-    outside = mixed.filter("root <> main").select("key", F.col("b").alias("a"), F.col("root").alias("root_a"))
-    rest = (outside.join(mixed, "key").filter("root_a <> root").filter(may_link(threshold)).select(*pair).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    more = checkpointed(confirmed(rest, shingles, threshold))
+    few = mixed.filter(F.col("count") <= PAIRED_ENTRY)
+    outside = few.filter("root <> main").select("key", F.col("b").alias("a"), F.col("root").alias("root_a"))
+    small = outside.join(few, "key").filter("root_a <> root").filter(may_link(threshold)).select(*pair)
+
+    # A table entry takes the best centre that its own centre is known to be related to, and so on once more.
+    of_centre = roots.toDF("centre", "centre_root")
+    many = checkpointed(mixed.filter(F.col("count") > PAIRED_ENTRY).join(centres, "key").select("met", F.col("a.id").alias("centre"), "b", "root"))
+    better = (many.join(of_centre, "centre", "left").filter(F.coalesce("centre_root", "centre") == F.col("root")).groupBy(F.col("b.id").alias("id"))
+              .agg(F.max_by("centre", F.struct("met", "centre")).alias("next")))
+    better = better.join(better.toDF("next", "best"), "next", "left").select(F.col("id").alias("centre"), F.coalesce("best", "next").alias("a"))
+    related = many.join(better, "centre").select("a", F.col("b.id").alias("b")).filter("a <> b").distinct()
+    told = checkpointed(related.join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b").mapInPandas(
+        lambda batches: differences(batches, threshold), "centre long, id long, centre_n int, linked boolean, differ array<long>"))
+    large = pairs_by_differences(told, many.select(F.col("b.id").alias("id"), "b", "root").distinct(), threshold).select(*pair)
+    rest = small.union(large).distinct().join(first, ["a", "b"], "left_anti")
+    to_centre = told.filter("linked").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
+    more = checkpointed(confirmed(rest, shingles, threshold).union(to_centre))
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
