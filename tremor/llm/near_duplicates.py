@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremor.llm.components import connected_components
@@ -159,33 +159,30 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     entries = nodes.select(F.explode(table_keys("groups")).alias("key"), "id")
     shared = entries.groupBy("key").count().filter("count > 1")
     about = nodes.select("id", F.struct("id", F.col("n_shingles").alias("n"), "sketch").alias("b"))
-    members = checkpointed(entries.join(shared, "key").join(about, "id").select("key", "count", "b"))
+    # Copies differ less from their original than from each other, and it meets them under the most keys.
+    met = F.sum("count").over(Window.partitionBy("id"))
+    members = checkpointed(entries.join(shared, "key").join(about, "id").select("key", "count", "b", met.alias("met")))
+    centres = members.groupBy("key").agg(F.max("met").alias("met"), F.max_by("b", F.struct("met", "b.id")).alias("a"))
+    members = checkpointed(members.drop("met").join(centres, "key"))
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("b.id").distinct(), "id")
     shingles = checkpointed(texts.mapInPandas(lambda batches: shingle_tables(batches, width), "id long, shingles binary"))
-    # Copies differ less from their original than from each other, and it meets them under the most keys.
-    met = members.groupBy(F.col("b.id").alias("id")).agg(F.sum("count").alias("met"))
-    centres = (members.join(met, F.col("b.id") == met["id"]).groupBy("key")
-               .agg(F.max("met").alias("met"), F.max_by("b", F.struct("met", "id")).alias("a")))
     pair = [F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")]
-    first = members.join(centres.drop("met"), "key").filter("a.id <> b.id").filter(may_link(threshold)).select(*pair).distinct()
+    first = members.filter("a.id <> b.id").filter(may_link(threshold)).select(*pair).distinct()
     links = checkpointed(confirmed(first, shingles, threshold))
 
     roots = connected_components(links)
 
-    placed = members.join(roots, F.col("b.id") == roots["node"], "left").select(
-        "key", "count", "b", F.coalesce("root", "b.id").alias("root"))
-    main = (placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
-            .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
-            .filter("roots > 1").drop("roots"))
-    mixed = checkpointed(placed.join(main, "key"))
-    few = mixed.filter(F.col("count") <= PAIRED_ENTRY)
-    outside = few.filter("root <> main").select("key", F.col("b").alias("a"), F.col("root").alias("root_a"))
-    small = outside.join(few, "key").filter("root_a <> root").filter(may_link(threshold)).select(*pair)
+    placed = members.join(roots, F.col("b.id") == roots["node"], "left").withColumn("root", F.coalesce("root", "b.id"))
+    split = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most").select("key")
+    mixed = checkpointed(placed.join(split, "key").select("key", "count", "met", F.col("a.id").alias("centre"), "b", "root"))
+    few = mixed.filter(F.col("count") <= PAIRED_ENTRY).select("key", "b", "root")
+    small = (few.select("key", F.col("b").alias("a"), F.col("root").alias("root_a")).join(few, "key")
+             .filter("root_a < root").filter(may_link(threshold)).select(*pair))
 
     # A table entry takes the best centre that its own centre is known to be related to, and so on once more.
     of_centre = roots.toDF("centre", "centre_root")
-    many = checkpointed(mixed.filter(F.col("count") > PAIRED_ENTRY).join(centres, "key").select("met", F.col("a.id").alias("centre"), "b", "root"))
+    many = mixed.filter(F.col("count") > PAIRED_ENTRY)
     better = (many.join(of_centre, "centre", "left").filter(F.coalesce("centre_root", "centre") == F.col("root")).groupBy(F.col("b.id").alias("id"))
               .agg(F.max_by("centre", F.struct("met", "centre")).alias("next")))
     better = better.join(better.toDF("next", "best"), "next", "left").select(F.col("id").alias("centre"), F.coalesce("best", "next").alias("a"))
