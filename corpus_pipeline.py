@@ -29,9 +29,16 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80 percent alike."""
+    """Keep one document of each group whose five-word shingles are at least 80 percent alike.
+
+    Of rows that repeat both doc_id and text one stays, also where the doc_id is null.
+    """
     copies = near_duplicate_groups(docs, width=5, threshold=0.8).filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy(F.col("doc_id").alias("again")).count().filter("count > 1").select("again")
+    same = F.col("doc_id").eqNullSafe(F.col("again"))
+    return kept.join(repeated, same, "left_anti").union(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
