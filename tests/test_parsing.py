@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tremor.functions.parsing import export_instant, finite_number, place_key
 from tremor.schema import EXPORT_COLUMNS
-from tremor.sources.exports import ingest_exports, read_export_csv
+from tremor.sources.csv_exports import ingest_csv, read_export_lines
+from tremor.sources.exports import ingest_exports
 from tremor.sources.lines import parse_export_lines
 
 VALID = "2020-10-31T22:10:35.880Z"
@@ -143,11 +144,11 @@ DIRTY_CSV = """time,latitude,longitude,depth,mag,magType,nst,gap,dmin,rms,net,id
 def test_csv_reader_binds_by_name_and_honours_quotes(spark, tmp_path):
     path = tmp_path / "dirty.csv"
     path.write_text(DIRTY_CSV, encoding="utf-8")
-    raw = read_export_csv(spark, str(path))
-    assert {r.export_file for r in raw.select("export_file").distinct().collect()} == {"dirty.csv"}
-    ingested = ingest_exports(raw)
+    lines = read_export_lines(spark, str(path))
+    assert {r.export_file for r in lines.select("export_file").distinct().collect()} == {"dirty.csv"}
+    ingested = ingest_csv(lines)
     got = {r.id: r for r in ingested.catalog.collect()}
-    reasons = {r.id: r.reject_reason for r in ingested.quarantine.collect()}
+    reasons = {r.line.split(",")[11]: r.reject_reason for r in ingested.quarantine.collect()}
     assert reasons == {"r08": "magnitude", "r09": "time", "r10": "time", "r11": "location", "r12": "magnitude"}
     assert got["r01"].place == "Alpha" and got["r01"].mag_error == 0.04 and got["r01"].depth_error == 3.2
     assert got["r01"].event_time == dt.datetime(2020, 10, 31, 23, 59, 59)
@@ -160,20 +161,30 @@ def test_csv_reader_binds_by_name_and_honours_quotes(spark, tmp_path):
     assert got["r13"].place == "Alpha"
 
 
-def test_read_catalog_splits_csv_rows(spark, tmp_path):
-    from tremor.sources.exports import read_catalog
-
-    path = tmp_path / "dirty.csv"
-    path.write_text(DIRTY_CSV, encoding="utf-8")
-    ingested = read_catalog(spark, str(path))
-    assert ingested.catalog.count() == 8 and ingested.quarantine.count() == 5
+def test_csv_files_of_different_columns_load_side_by_side(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(DIRTY_CSV, encoding="utf-8")
+    (tmp_path / "b.csv").write_text(
+        "mag,type,longitude,latitude,id,time,depth,magType,place,depthError,magError,comment\r\n"
+        '3.5,earthquake,10.5,-20.5,s01,2020-10-05T01:00:00.000Z,7,ml,"5 km N of ""Old"" Alpha, East",,0.5,"a, b"\r\n'
+        "\r\n"
+        '3.5,earthquake,10.5,-20.5,s02,2020-10-05T01:00:00.000Z,7,ml,5 km N of Alpha, East,,0.5,\r\n'
+        '3.5,earthquake,10.5,-20.5,s03,2020-10-05T01:00:00.000Z,7,ml,"5 km N of Alpha, East,,0.5,\r\n'
+        '3.5,earthquake,10.5,-20.5,s04,2020-10-05T01:00:00.000Z,7,ml\r\n'
+        ",,,,,,,,,,,\n", encoding="utf-8")
+    ingested = ingest_csv(read_export_lines(spark, str(tmp_path)))
+    rows = {r.id: r for r in ingested.catalog.collect()}
+    assert len(rows) == 9 and (rows["s01"].latitude, rows["s01"].longitude) == (-20.5, 10.5)
+    assert rows["s01"].place == '"Old" Alpha' and rows["s01"].mag_error == 0.5
+    aside = {(r.export_file, r.line_no): r.reject_reason for r in ingested.quarantine.collect()}
+    assert {k[1]: v for k, v in aside.items() if k[0] == "b.csv"} == {4: "fields", 5: "fields", 6: "fields", 7: "time"}
+    assert len(aside) == 4 + 5
 
 
 def test_csv_reader_requires_columns(spark, tmp_path):
     path = tmp_path / "short.csv"
     path.write_text("time,latitude\n2020-10-31T23:59:59.880Z,1.0\n", encoding="utf-8")
     with pytest.raises(ValueError, match="lack required columns"):
-        read_export_csv(spark, str(path))
+        ingest_csv(read_export_lines(spark, str(path)))
 
 
 def test_positional_line_reader_keeps_the_field_shift(spark):

@@ -15,14 +15,15 @@ import sys
 
 from tremor.plans import catalog, forecast, hotspots, lookup, magnitude
 from tremor.session import build_session
-from tremor.sources.exports import read_export_csv
-from tremor.sources.tables import ingest_folder, ingest_into
+from tremor.sources.csv_exports import ingest_csv, read_export_lines
+from tremor.sources.tables import ingest_folder, write_ingest_into
 
 JOBS = {
     fn.__name__: fn
     for fn in [
         catalog.ingest_exports, catalog.ingest_quarantine, catalog.normalize_times, catalog.normalize_locations,
         catalog.normalize_magnitudes, catalog.ingest_quality_report, catalog.upsert_catalog,
+        catalog.event_history, catalog.mark_aftershocks, catalog.ingest_csv_files,
         catalog.parse_export_lines, catalog.parse_export_lines_quarantine, catalog.nest_events,
         catalog.flatten_events, catalog.format_events, catalog.event_distances, catalog.filter_earthquakes,
         catalog.filter_time_range, catalog.filter_date_range, catalog.filter_radius, catalog.filter_min_magnitude,
@@ -34,7 +35,8 @@ JOBS = {
         hotspots.validate_hotspot_requests, hotspots.daily_place_counts_report,
         forecast.annual_rate, forecast.forecast_probability, forecast.forecast_by_magnitude,
         forecast.batch_forecast, forecast.hotspot_forecast, forecast.forecast_grid,
-        forecast.place_exceedance_probability, forecast.validate_forecast_requests,
+        forecast.place_exceedance_probability, forecast.magnitude_frequency_law, forecast.forecast_backtest,
+        forecast.validate_forecast_requests,
         magnitude.magnitude_features, magnitude.train_test_split, magnitude.fit_magnitude_model,
         magnitude.training_summary, magnitude.score_holdout, magnitude.holdout_residuals,
         magnitude.residual_band_count, magnitude.residual_autocorrelation, magnitude.model_convergence_history,
@@ -64,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.job == "ingest":
         if args.csv:
-            ingest_into(read_export_csv(spark, args.folder), args.output)
+            write_ingest_into(ingest_csv(read_export_lines(spark, args.folder)), args.output)
         else:
             ingest_folder(spark, args.folder, args.output)
         return 0

@@ -8,6 +8,8 @@ fitted: a circle with no matching earthquake has rate and probability 0.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,3 +95,36 @@ def thresholds_in_circle(catalog: DataFrame, lat: float, lon: float, radius_km:
     ])
     stacked = ", ".join(f"cast({t!r} as double), n{i}" for i, t in enumerate(distinct))
     return counts.selectExpr(f"stack({len(distinct)}, {stacked}) as (min_magnitude, n_events)")
+
+
+def frequency_law(quakes: DataFrame, min_magnitude: float, target_magnitude: float,
+                  catalog_years: float = CATALOG_YEARS) -> DataFrame:
+    """Fit the Gutenberg-Richter law, log10 N = a - b M, to every place with an earthquake of ``min_magnitude``.
+
+    N is the yearly number of earthquakes of magnitude M or more. ``b_value``
+    is the maximum-likelihood estimate from the mean magnitude and
+    ``annual_rate`` the law's rate at ``target_magnitude``, which may be too
+    rare to count. The law's columns are null where every magnitude equals
+    ``min_magnitude``: such a place tells nothing about the slope.
+    """
+    least, target = float(min_magnitude), float(target_magnitude)
+    m = F.col("magnitude")
+    places = quakes.where((m >= least) & ~F.isnan(m) & F.col("place").isNotNull()).groupBy("place").agg(
+        F.count(F.lit(1)).alias("n_events"), F.avg(m).alias("mean_magnitude"), F.max(m).alias("_most"))
+    slope = F.when(F.col("_most") > least, F.lit(math.log10(math.e)) / (F.col("mean_magnitude") - least))
+    fitted = places.withColumn("b_value", slope).withColumn(
+        "a_value", F.log10(rate_of(F.col("n_events"), catalog_years)) + F.col("b_value") * least)
+    rate = F.pow(F.lit(10.0), F.col("a_value") - F.col("b_value") * target)
+    return fitted.select("place", "n_events", "mean_magnitude", "b_value", "a_value", rate.alias("annual_rate"))
+
+
+def calibration(forecasts: DataFrame) -> DataFrame:
+    """Compare ``probability`` with ``happened`` (0 or 1) in ten bands of probability.
+
+    Per band with a forecast: their number ``n_cells``, the mean probability,
+    the share that happened, and the Brier score (mean squared error; lower is better).
+    """
+    p, happened = F.col("probability"), F.col("happened").cast("double")
+    return forecasts.groupBy(F.least(F.floor(10 * p), F.lit(9)).cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("n_cells"), F.avg(p).alias("mean_probability"), F.avg(happened).alias("observed_share"),
+        F.avg(F.pow(p - happened, 2)).alias("brier_score"))

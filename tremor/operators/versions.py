@@ -68,3 +68,23 @@ def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     the versioned catalog columns.
     """
     return latest_versions(current.select(*VERSIONED_COLUMNS).unionByName(incoming.select(*VERSIONED_COLUMNS)))
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """Every version of each id with the time span in which it was the latest.
+
+    One row per id and distinct ``updated`` instant, chosen among repeats as in
+    :func:`latest_versions`; an unreadable ``updated`` makes one version, the
+    oldest. ``version`` counts from 1, ``valid_from`` is ``updated`` and
+    ``valid_to`` the next version's, null for the latest. At any instant at
+    most one version of an id is valid, so the catalog as of a moment is the
+    rows with ``valid_from <= moment < valid_to``.
+    """
+    # Dealt by id alone, so that both windows run on one shuffle.
+    dealt = versions.select(*VERSIONED_COLUMNS).repartition("id")
+    same = Window.partitionBy("id", "updated").orderBy(*version_order())
+    by_age = Window.partitionBy("id").orderBy(F.col("updated").asc_nulls_first())
+    kept = dealt.withColumn("_pick", F.row_number().over(same)).where(F.col("_pick") == 1)
+    return kept.select(
+        "id", F.row_number().over(by_age).alias("version"), F.col("updated").alias("valid_from"),
+        F.lead("updated").over(by_age).alias("valid_to"), *_TIE_BREAK)

@@ -12,16 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.operators import filters, shape
+from tremor.operators import aftershocks, filters, shape
 from tremor.operators.quality import ingest_quality_report as quality_report
 from tremor.operators.spatial import with_distance
-from tremor.operators.versions import latest_versions, versioned_rows
+from tremor.operators.versions import latest_versions, version_history, versioned_rows
 from tremor.schema import CATALOG_COLUMNS, NESTED_EVENT_SCHEMA
 from tremor.session import scratch_path, use_utc
 from tremor.sources import exports
+from tremor.sources.csv_exports import ingest_csv
 from tremor.sources.lines import parse_export_lines as parse_lines
 from tremor.sources.tables import (
-    CATALOG_TABLE, QUARANTINE_TABLE, days_span, ingest_into, instants_span, load_catalog, read_feed_lines, read_raw_exports,
+    CATALOG_TABLE, QUARANTINE_TABLE, days_span, ingest_into, instants_span, load_catalog, read_catalog_table,
+    read_feed_lines, read_raw_exports, write_ingest_into,
 )
 from tremor.streaming.jobs import VERSIONED_SCHEMA, compact_current_catalog, read_current_catalog
 from tremor.streaming.tables import BatchFolders
@@ -33,6 +35,8 @@ SAMPLE_START = dt.datetime(2020, 10, 19, 0, 0, 0)
 SAMPLE_END = dt.datetime(2020, 10, 26, 23, 59, 59)
 SAMPLE_DAY = dt.date(2020, 10, 31)
 SAMPLE_MIN_MAGNITUDE = 3.5
+# The least magnitude that a forecast may ask for.
+AFTERSHOCK_MIN_MAGNITUDE = 2.5
 # The current-catalog table is compacted once in so many merges.
 MERGES_PER_COMPACTION = 16
 # Distances are measured from this point (Boston) in the distance report.
@@ -56,7 +60,19 @@ def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = scratch_path(spark, "ingest")
     ingest_into(_raw(spark, folder), out)
-    return spark.read.parquet(f"{out}/{CATALOG_TABLE}").select(*CATALOG_COLUMNS)
+    return read_catalog_table(spark, out)
+
+
+def ingest_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest CSV export files, given line by line, and return the typed catalog.
+
+    Each file's fields are bound by its own header. Writes catalog and
+    quarantine like :func:`ingest_exports`.
+    """
+    use_utc(spark)
+    out = scratch_path(spark, "csv-ingest")
+    write_ingest_into(ingest_csv(read_feed_lines(spark, folder)), out)
+    return read_catalog_table(spark, out)
 
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +128,17 @@ def merge_exports_into(spark: SparkSession, raw: DataFrame, table_root: str) ->
     return read_current_catalog(spark, table_root)
 
 
+def event_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each event with the time span in which it was the latest."""
+    return version_history(versioned_rows(_raw(spark, folder)))
+
+
+def mark_aftershocks(spark: SparkSession, folder: str, min_magnitude: float = AFTERSHOCK_MIN_MAGNITUDE) -> DataFrame:
+    """The current catalog's earthquakes, aftershocks tied to the strongest earthquake they follow."""
+    current = latest_versions(versioned_rows(_raw(spark, folder)))
+    return aftershocks.mark_aftershocks(filters.filter_earthquakes(current), min_magnitude)
+
+
 def parse_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog rows read from raw text lines by field position.
 

@@ -9,12 +9,15 @@ banded spatial join with per-circle partial aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremor.functions.geo import lat_band, lon_cell
 from tremor.operators import filters, forecast, places
 from tremor.operators.forecast import CATALOG_YEARS, count_in_circles, exceedance_probability
+from tremor.operators.spatial import join_circles
 from tremor.operators.validation import (
     check_request,
     forecast_rules,
@@ -22,7 +25,7 @@ from tremor.operators.validation import (
     validate_forecast_requests as mark_forecast_requests,
 )
 from tremor.session import checkpointed, use_utc
-from tremor.sources.tables import load_catalog, read_table
+from tremor.sources.tables import days_span, load_catalog, read_table
 
 SAMPLE_FORECAST = dict(latitude=57.318, longitude=-154.902, radius_km=50.0, min_magnitude=4.0, years=5)
 SAMPLE_THRESHOLDS = (4.0, 4.5, 5.0, 6.0)
@@ -30,6 +33,8 @@ SAMPLE_THRESHOLDS = (4.0, 4.5, 5.0, 6.0)
 GRID_FORECAST = dict(radius_km=100.0, min_magnitude=2.5, years=5)
 HOTSPOT_FORECAST = dict(radius_km=50.0, min_magnitude=4.0, years=5)
 PLACE_FORECAST = dict(min_magnitude=4.0, years=5)
+FREQUENCY_LAW = dict(min_magnitude=2.5, target_magnitude=6.0)
+BACKTEST = dict(first_year=2010, split_year=2016, last_year=2020, radius_km=100.0, min_magnitude=3.0)
 
 
 def annual_rate(spark: SparkSession, folder: str, catalog_years: float = CATALOG_YEARS) -> DataFrame:
@@ -108,6 +113,15 @@ def hotspot_forecast(spark: SparkSession, folder: str, radius_km: float = HOTSPO
     )
 
 
+def quake_cells(quakes: DataFrame) -> DataFrame:
+    """``cell_lat``, ``cell_lon`` of every one-degree cell that holds an earthquake.
+
+    At most 180 x 360 cells whatever the catalog size: taken once rather than recomputed per use.
+    """
+    cells = quakes.select(lat_band("latitude").alias("cell_lat"), lon_cell("longitude").alias("cell_lon")).distinct()
+    return quakes.sparkSession.createDataFrame(cells.collect(), cells.schema)
+
+
 def forecast_grid(spark: SparkSession, folder: str, radius_km: float = GRID_FORECAST["radius_km"],
                   min_magnitude: float = GRID_FORECAST["min_magnitude"],
                   years: int = GRID_FORECAST["years"]) -> DataFrame:
@@ -118,10 +132,7 @@ def forecast_grid(spark: SparkSession, folder: str, radius_km: float = GRID_FORE
     in one spatial join.
     """
     catalog = load_catalog(spark, folder)
-    quakes = filters.filter_earthquakes(catalog)
-    cells = quakes.select(lat_band("latitude").alias("cell_lat"), lon_cell("longitude").alias("cell_lon")).distinct()
-    # At most 180 x 360 cells whatever the catalog size: taken once rather than recomputed per use.
-    cells = spark.createDataFrame(cells.collect(), cells.schema)
+    cells = quake_cells(filters.filter_earthquakes(catalog))
     circles = cells.select(
         "cell_lat", "cell_lon",
         F.struct("cell_lat", "cell_lon").alias("cell"),
@@ -148,3 +159,37 @@ def place_exceedance_probability(spark: SparkSession, folder: str,
         F.count_if((m >= F.lit(float(min_magnitude))) & ~F.isnan(m)).cast("long").alias("n_events")
     )
     return exceedance_probability(counted, int(years)).select("place", "n_events", "annual_rate", "probability")
+
+
+def magnitude_frequency_law(spark: SparkSession, folder: str, min_magnitude: float = FREQUENCY_LAW["min_magnitude"],
+                            target_magnitude: float = FREQUENCY_LAW["target_magnitude"]) -> DataFrame:
+    """Per place: the Gutenberg-Richter law and the yearly rate it gives for a magnitude too rare to count."""
+    quakes = places.placed_earthquakes(load_catalog(spark, folder))
+    return forecast.frequency_law(quakes, min_magnitude, target_magnitude)
+
+
+def forecast_backtest(spark: SparkSession, folder: str, first_year: int = BACKTEST["first_year"],
+                      split_year: int = BACKTEST["split_year"], last_year: int = BACKTEST["last_year"],
+                      radius_km: float = BACKTEST["radius_km"],
+                      min_magnitude: float = BACKTEST["min_magnitude"]) -> DataFrame:
+    """Test the forecast: rates from the years before ``split_year`` against the earthquakes of the years after.
+
+    The forecast is made at the centre of every one-degree cell that holds an
+    early earthquake. Returns one row per tenth of probability with the mean
+    forecast, the share of cells where an earthquake came, and the Brier score.
+    """
+    if not first_year < split_year <= last_year:
+        raise ValueError("years must satisfy first_year < split_year <= last_year")
+    span = days_span(dt.date(first_year, 1, 1), dt.date(last_year, 12, 31))
+    year = F.year("event_time")
+    quakes = filters.filter_earthquakes(load_catalog(spark, folder, within=span)).where(year.between(first_year, last_year))
+    quakes = quakes.select("latitude", "longitude", "magnitude", (year < split_year).alias("early"))
+    cells = quake_cells(quakes.where("early"))
+    circles = cells.select(
+        "cell_lat", "cell_lon", (F.col("cell_lat") + 0.5).alias("c_latitude"), (F.col("cell_lon") + 0.5).alias("c_longitude"),
+        F.lit(float(radius_km)).alias("c_radius_km"))
+    counted = join_circles(filters.filter_min_magnitude(quakes, min_magnitude), circles).groupBy("cell_lat", "cell_lon").agg(
+        F.count_if("early").alias("n_events"), F.max((~F.col("early")).cast("int")).alias("happened"))
+    rated = cells.join(counted, ["cell_lat", "cell_lon"], "left").fillna(0, ["n_events", "happened"])
+    forecasts = exceedance_probability(rated, last_year - split_year + 1, catalog_years=split_year - first_year)
+    return forecast.calibration(forecasts)

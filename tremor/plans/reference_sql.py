@@ -404,6 +404,53 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC NULLS LAST, fet
         mag_type NULLS LAST, depth_km NULLS LAST, mag_error NULLS LAST, depth_error NULLS LAST,
         event_type NULLS LAST) = 1"""
 
+_VERSION_ORDER = ("fetched_at DESC, export_file DESC, event_time, latitude, longitude, place NULLS LAST, magnitude, "
+                  "mag_type NULLS LAST, depth_km, mag_error, depth_error, event_type NULLS LAST")
+
+EVENT_HISTORY_SQL = UPSERT_CATALOG_SQL.split("SELECT id, event_time")[0] + f""", kept AS (
+  SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY id, updated ORDER BY {_VERSION_ORDER}) = 1
+)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, updated AS valid_from, lead(updated) OVER w AS valid_to,
+       event_time, latitude, longitude, place, magnitude, mag_type, depth_km, mag_error, depth_error, event_type
+FROM kept WINDOW w AS (PARTITION BY id ORDER BY updated NULLS FIRST)"""
+
+MARK_AFTERSHOCKS_SQL = f"""WITH current AS ({UPSERT_CATALOG_SQL}),
+q AS (SELECT id, event_time, latitude, longitude, magnitude FROM current
+      WHERE event_type = 'earthquake' AND magnitude >= 2.5),
+m AS (SELECT *, pow(10, 0.1238 * magnitude + 0.983) AS km,
+             CASE WHEN magnitude < 6.5 THEN pow(10, 0.5409 * magnitude - 0.547) ELSE pow(10, 0.032 * magnitude + 2.7389) END AS days
+      FROM q),
+pairs AS (
+  SELECT q.id, m.id AS mainshock_id, m.magnitude, m.event_time,
+         {_dist('m.latitude', 'm.longitude', 'q.latitude', 'q.longitude')} AS distance_km, m.km
+  FROM q JOIN m ON m.magnitude >= q.magnitude AND (m.event_time, m.id) < (q.event_time, q.id)
+   AND epoch(q.event_time) - epoch(m.event_time) <= m.days * 86400
+),
+best AS (SELECT * FROM pairs WHERE distance_km <= km
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY magnitude DESC, event_time, mainshock_id) = 1)
+SELECT q.*, best.mainshock_id, best.distance_km FROM q LEFT JOIN best USING (id)"""
+
+MAGNITUDE_FREQUENCY_LAW_SQL = f"""WITH {_TYPED},
+p AS (SELECT place, count(*) AS n_events, avg(magnitude) AS mean_magnitude, max(magnitude) AS most FROM quakes
+      WHERE place IS NOT NULL AND magnitude >= 2.5 GROUP BY place),
+b AS (SELECT *, CASE WHEN most > 2.5 THEN log10(exp(1)) / (mean_magnitude - 2.5) END AS b_value FROM p),
+a AS (SELECT *, log10(n_events / 11.0) + b_value * 2.5 AS a_value FROM b)
+SELECT place, n_events, mean_magnitude, b_value, a_value, pow(10, a_value - b_value * 6.0) AS annual_rate FROM a"""
+
+FORECAST_BACKTEST_SQL = f"""WITH {_TYPED},
+early AS (SELECT * FROM quakes WHERE year(event_time) BETWEEN 2010 AND 2015),
+late AS (SELECT * FROM quakes WHERE year(event_time) BETWEEN 2016 AND 2020 AND magnitude >= 3.0),
+cells AS (SELECT DISTINCT least(floor(latitude), 89) + 0.5 AS lat, least(floor(longitude), 179) + 0.5 AS lon FROM early),
+n AS (
+  SELECT (SELECT count(*) FROM early e WHERE e.magnitude >= 3.0 AND {_dist('c.lat', 'c.lon', 'e.latitude', 'e.longitude')} <= 100.0) AS n,
+         (SELECT count(*) FROM late l WHERE {_dist('c.lat', 'c.lon', 'l.latitude', 'l.longitude')} <= 100.0) AS later
+  FROM cells c
+),
+f AS (SELECT 1 - exp(-(n / 6.0) * 5) AS p, CAST(later > 0 AS INTEGER) AS happened FROM n)
+SELECT CAST(least(floor(10 * p), 9) AS INTEGER) AS band, count(*) AS n_cells, avg(p) AS mean_probability,
+       avg(happened) AS observed_share, avg(pow(p - happened, 2)) AS brier_score
+FROM f GROUP BY band"""
+
 _RAW_COLUMNS = ("time, latitude, longitude, depth, mag, magType, nst, gap, dmin, rms, net, id, updated, place, "
                 "type, horizontalError, depthError, magError, magNst, status, locationSource, magSource, "
                 "export_file, fetched_at")
@@ -619,4 +666,8 @@ REFERENCE_SQL: dict[str, str] = {
     "training_summary": TRAINING_SUMMARY_SQL,
     "residual_autocorrelation": RESIDUAL_AUTOCORRELATION_SQL,
     "model_diagnostics": MODEL_DIAGNOSTICS_SQL,
+    "event_history": EVENT_HISTORY_SQL,
+    "mark_aftershocks": MARK_AFTERSHOCKS_SQL,
+    "magnitude_frequency_law": MAGNITUDE_FREQUENCY_LAW_SQL,
+    "forecast_backtest": FORECAST_BACKTEST_SQL,
 }

@@ -80,6 +80,7 @@ EARTHQUAKE = "earthquake"
 
 # Reasons a raw row is set aside, in the order they are tested.
 REJECT_TOKENS = "tokens"
+REJECT_FIELDS = "fields"
 REJECT_TIME = "time"
 REJECT_LOCATION = "location"
 REJECT_MAGNITUDE = "magnitude"

@@ -6,16 +6,16 @@ time, location, magnitude. Accepted plus rejected rows always equal the
 input rows: nothing is dropped silently and nothing is deduplicated here
 (repeated lines and revisions are resolved by :mod:`tremor.operators.versions`).
 
-The whole ingest is one projection over the raw rows: no shuffle, no
-Python, and every check is a built-in expression, so it runs at scan speed
-and scales with the number of files.
+Each output is one projection over the raw rows: no shuffle, no Python, and
+every check is a built-in expression, so it runs at scan speed and scales
+with the number of files.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremor.functions.parsing import (
@@ -27,7 +27,6 @@ from tremor.functions.parsing import (
 )
 from tremor.schema import (
     CATALOG_COLUMNS,
-    EXPORT_COLUMNS,
     REJECT_LOCATION,
     REJECT_MAGNITUDE,
     REJECT_TIME,
@@ -94,6 +93,15 @@ def parsed_catalog(raw: DataFrame, extra: list[Column] | None = None,
     return parse_once(raw, passthrough, parsed)
 
 
+def typed_reason() -> Column:
+    """First failing group of a row whose fields are parsed already, else null."""
+    return (
+        F.when(F.col("event_time").isNull(), F.lit(REJECT_TIME))
+        .when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit(REJECT_LOCATION))
+        .when(F.col("magnitude").isNull() | F.col("depth_km").isNull(), F.lit(REJECT_MAGNITUDE))
+    )
+
+
 def reject_reason() -> Column:
     """First failing group of a raw export row: time, location, magnitude, else null."""
     cols = typed_event_columns()
@@ -146,38 +154,3 @@ def ingest_exports(raw: DataFrame) -> Ingested:
 def accepted_catalog(raw: DataFrame) -> DataFrame:
     """The catalog rows of an ingest (repeats and revisions kept)."""
     return ingest_exports(raw).catalog
-
-
-def read_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read export CSV files with a header line into raw text columns.
-
-    Columns are bound by header name, not position, and quoted fields may
-    hold commas. Every column is read as text so that no value is lost to
-    inference; the ingest decides what reads. ``export_file`` is the file's
-    name and ``fetched_at`` its modification time. A file that lacks a
-    required column fails with a clear error.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    missing = [c for c in REQUIRED_EXPORT_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"export files lack required columns: {', '.join(missing)}")
-    for c in EXPORT_COLUMNS:
-        if c not in raw.columns:
-            raw = raw.withColumn(c, F.lit(None).cast("string"))
-    return raw.select(
-        *EXPORT_COLUMNS,
-        F.col("_metadata.file_name").alias("export_file"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-    )
-
-
-def read_catalog(spark: SparkSession, paths: str | list[str]) -> Ingested:
-    """Read export CSV files into the typed catalog and the quarantine of rows that fail."""
-    return ingest_exports(read_export_csv(spark, paths))

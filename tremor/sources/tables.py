@@ -17,13 +17,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.schema import CATALOG_COLUMNS
+from tremor.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 from tremor.session import use_utc
 from tremor.sources.exports import Ingested, ingest_exports
 
 CATALOG_TABLE = "catalog"
 QUARANTINE_TABLE = "quarantine"
-# Rows of each export file in the catalog and quarantine; written last, when both are finished.
+# The files that an ingest has read; written last, when catalog and quarantine are finished.
 INGESTED_TABLE = "ingested_files"
 YEAR = "year"
 
@@ -42,15 +42,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 SPREAD_BYTES_PER_TASK = 1 << 20
 
 
-def _input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads (listed by the file system, not read)."""
+def _input_files(df: DataFrame) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of the files a DataFrame reads (listed by the file system, not read)."""
     sc = df.sparkSession.sparkContext
     jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
-    total = 0
+    found = []
     for name in df.inputFiles():
         path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+        status = path.getFileSystem(conf).getFileStatus(path)
+        found.append((name, status.getLen(), status.getModificationTime()))
+    return found
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def spread_scan(df: DataFrame) -> DataFrame:
     splits = df.rdd.getNumPartitions()
     if splits >= cores:
         return df
-    total = _input_bytes(df)
+    total = sum(size for _, size, _ in _input_files(df))
     tasks = min(cores, -(-total // SPREAD_BYTES_PER_TASK))
     return df.repartition(tasks) if tasks > splits else df
 
@@ -121,20 +122,16 @@ def _export_text(instant: dt.datetime) -> str:
     return instant.isoformat(timespec="milliseconds") + "Z"
 
 
-def _rows_by_file(raw: DataFrame) -> DataFrame:
-    return raw.groupBy("export_file").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 def _covers_exports(spark: SparkSession, folder: str) -> bool:
-    """Whether the ingest finished and no raw row came, went or changed files since."""
+    """Whether the ingest finished and the files of the raw table are those it read, unchanged.
+
+    Compares names, sizes and times of change; no row is read but the list of files.
+    """
     known = _try_read(spark, f"{folder.rstrip('/')}/{INGESTED_TABLE}")
     if known is None:
         return False
     raw = _try_read(spark, table_path(folder, "quake_rows"))
-    if raw is None:
-        return True
-    both = [F.count(F.lit(1)), F.sum(F.xxhash64("export_file", "n_rows").cast("decimal(38,0)"))]
-    return _rows_by_file(raw).agg(*both).first() == known.agg(*both).first()
+    return raw is None or sorted(_input_files(raw)) == sorted(map(tuple, known.collect()))
 
 
 def load_catalog(spark: SparkSession, folder: str,
@@ -196,13 +193,23 @@ def write_ingest(ingested: Ingested, catalog_path: str, quarantine_path: str, mo
     write_quarantine(ingested.quarantine, quarantine_path, mode)
 
 
+def write_ingest_into(ingested: Ingested, out_folder: str) -> None:
+    """Write the two outputs of an ingest as ``catalog`` and ``quarantine`` tables of ``out_folder``."""
+    base = out_folder.rstrip("/")
+    write_ingest(ingested, f"{base}/{CATALOG_TABLE}", f"{base}/{QUARANTINE_TABLE}")
+    files = ingested.catalog.sparkSession.createDataFrame(_input_files(ingested.catalog), "path string, size long, changed long")
+    files.coalesce(1).write.mode("overwrite").parquet(f"{base}/{INGESTED_TABLE}")
+
+
+def read_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog rows that an ingest wrote into ``folder``, none if it accepted none."""
+    return spark.read.schema(CATALOG_SCHEMA).parquet(f"{folder.rstrip('/')}/{CATALOG_TABLE}").select(*CATALOG_COLUMNS)
+
+
 def ingest_into(raw: DataFrame, out_folder: str) -> None:
     """Ingest raw export rows into ``catalog`` and ``quarantine`` tables of ``out_folder``."""
     use_utc(raw.sparkSession)
-    base = out_folder.rstrip("/")
-    write_ingest(ingest_exports(raw), f"{base}/{CATALOG_TABLE}", f"{base}/{QUARANTINE_TABLE}")
-    if "export_file" in raw.columns:
-        _rows_by_file(raw).write.mode("overwrite").parquet(f"{base}/{INGESTED_TABLE}")
+    write_ingest_into(ingest_exports(raw), out_folder)
 
 
 def ingest_folder(spark: SparkSession, folder: str, out_folder: str) -> None:

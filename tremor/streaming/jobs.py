@@ -33,8 +33,7 @@ from tremor.operators.spatial import join_circles
 from tremor.operators.versions import latest_versions, versioned_rows
 from tremor.schema import CATALOG_SCHEMA, RAW_EXPORT_SCHEMA, VERSIONED_COLUMNS
 from tremor.sources.exports import REASON, ingest_exports
-from tremor.sources.lines import PARSED_COLUMNS, parse_export_lines
-from tremor.streaming.sources import number_lines
+from tremor.sources.lines import PARSED_COLUMNS, number_lines, parse_export_lines
 from tremor.streaming.tables import BATCH_COLUMN, BatchFolders, Snapshots
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -200,12 +199,18 @@ def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
 # The current catalog.
 
 def start_upsert_catalog(raw_stream: DataFrame, versions_root: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Append each batch's newest version of every id it holds."""
+                         trigger: dict | None = None, batches_per_compaction: int | None = None) -> StreamingQuery:
+    """Append each batch's newest version of every id it holds.
+
+    With ``batches_per_compaction`` the table is compacted between batches,
+    each time so many have come in. Readers see the same rows before and after.
+    """
     out = BatchFolders(versions_root, VERSIONED_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out.write(latest_versions(versioned_rows(batch)), batch_id)
+        if batches_per_compaction and (batch_id + 1) % batches_per_compaction == 0:
+            compact_current_catalog(batch.sparkSession, versions_root)
 
     return _start(raw_stream, write_batch, checkpoint, trigger)
 
@@ -219,8 +224,11 @@ def compact_current_catalog(spark: SparkSession, versions_root: str) -> int | No
     """Write the resolved current catalog as a new base covering every batch so far.
 
     Reads then resolve only the batches written after it, so their cost
-    stops growing with the number of batches. Returns the last batch id the
-    base covers (None when there is nothing to compact).
+    stops growing with the number of batches. A base counts once it is
+    finished, so a compaction that stops halfway changes nothing and the next
+    one starts anew; a batch that the base covers may be written again without
+    effect. Returns the last batch id the base covers (None when there is
+    nothing to compact).
     """
     return BatchFolders(versions_root, VERSIONED_SCHEMA).compact(spark, latest_versions)
 
