@@ -161,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     about = nodes.select("id", F.struct("id", F.col("n_shingles").alias("n"), "sketch").alias("b"))
     # Copies differ less from their original than from each other, and it meets them under the most keys.
     met = F.sum("count").over(Window.partitionBy("id"))
-    members = checkpointed(entries.join(shared, "key").join(about, "id").select("key", "count", "b", met.alias("met")))
+    members = entries.join(shared, "key").join(about, "id").select("key", "count", "b", met.alias("met"))
     centres = members.groupBy("key").agg(F.max("met").alias("met"), F.max_by("b", F.struct("met", "b.id")).alias("a"))
     members = checkpointed(members.drop("met").join(centres, "key"))
 
