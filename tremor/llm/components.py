@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tremor.session import checkpointed
 
+#: Links that a task starts a round with; few links need few tasks and leave few files.
+LINKS_PER_TASK = 500_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest of its neighbourhood."""
@@ -33,6 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
     before, now = None, edges.agg(*state).first()
     while now != before:
+        edges = edges.coalesce(1 + now[0] // LINKS_PER_TASK)
         edges = checkpointed(_small_star(_large_star(edges)))
         before, now = now, edges.agg(*state).first()
     return edges.toDF("node", "root").union(edges.select("b", "b").distinct())

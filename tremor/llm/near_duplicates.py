@@ -71,12 +71,14 @@ def table_keys(groups: str) -> Column:
     return F.flatten(F.transform(first, lambda a: F.transform(second, lambda b: F.xxhash64(a, b))))
 
 
+def sketches_agree(a: str, b: str) -> Column:
+    differ = F.col(a).bitwiseXOR(F.col(b))
+    return F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(_EVEN_BITS))) <= SKETCH_MISSES
+
+
 def may_link(threshold: float) -> Column:
     """Whether candidates ``a`` and ``b`` can reach the threshold, by their set sizes and sketches."""
-    differ = F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))
-    misses = F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(_EVEN_BITS)))
-    return ((misses <= SKETCH_MISSES)
-            & (F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n") - 1e-6))
+    return sketches_agree("a.sketch", "b.sketch") & (F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n") - 1e-6)
 
 
 def confirmed(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
@@ -129,14 +131,16 @@ def pairs_by_differences(told: DataFrame, about: DataFrame, threshold: float) ->
     known = told.join(common, "centre", "left").join(about, "id").withColumn("d", F.size("differ"))
     common = F.coalesce("common", F.slice("differ", 1, 0))
     ordered = F.concat(F.array_except("differ", common), F.array_intersect(common, "differ"))
-    shared = (F.col("d") + (F.col("centre_n") - F.col("b.n")) * ratio) / 2
+    shared = (F.col("d") + (F.col("centre_n") - F.col("n")) * ratio) / 2
     first = F.col("d") - F.greatest(F.floor(shared + 1e-6), F.lit(0)).cast("int")
-    telling = known.select("centre", "b", "root", "d", F.posexplode(F.slice(ordered, F.lit(1), F.greatest(first, F.lit(0)))).alias("at", "shingle"))
+    telling = known.select("centre", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"), "root", "d", F.posexplode(F.slice(ordered, F.lit(1), F.greatest(first, F.lit(0)))).alias("at", "shingle"))
     apart = known.filter("NOT linked").select(
-        "centre", F.explode("differ").alias("shingle"), F.col("b").alias("a"), F.col("root").alias("root_a"), F.col("d").alias("d_a"))
-    needed = F.col("d_a") + F.col("d") - (F.col("a.n") + F.col("b.n")) * ratio
+        "centre", F.explode("differ").alias("shingle"), F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"),
+        F.col("root").alias("root_a"), F.col("d").alias("d_a"))
+    needed = F.col("d_a") + F.col("d") - (F.col("n_a") + F.col("n_b")) * ratio
     return (apart.join(telling, ["centre", "shingle"]).filter("root_a <> root")
-            .filter(2 * (F.col("d") - F.col("at")) >= needed - 1e-6).filter(may_link(threshold)))
+            .filter(2 * (F.col("d") - F.col("at")) >= needed - 1e-6).filter(sketches_agree("sketch_a", "sketch_b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -189,12 +193,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     related = many.join(better, "centre").select("a", F.col("b.id").alias("b")).filter("a <> b").distinct()
     told = checkpointed(related.join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b").mapInPandas(
         lambda batches: differences(batches, threshold), "centre long, id long, centre_n int, linked boolean, differ array<long>"))
-    large = pairs_by_differences(told, many.select(F.col("b.id").alias("id"), "b", "root").distinct(), threshold).select(*pair)
+    large = pairs_by_differences(told, many.select("b.id", "b.n", "b.sketch", "root").distinct(), threshold)
     rest = small.union(large).distinct().join(first, ["a", "b"], "left_anti")
     to_centre = told.filter("linked").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
     more = checkpointed(confirmed(rest, shingles, threshold).union(to_centre))
     if not more.isEmpty():
-        roots = connected_components(links.union(more))
+        roots = connected_components(roots.toDF("a", "b").union(more))
 
     of_node = roots.select(F.col("node").alias("id"), F.col("root").alias("component"))
     of_set = nodes.select("digest", "id").join(of_node, "id", "left").select(
