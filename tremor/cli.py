@@ -23,7 +23,7 @@ JOBS = {
     for fn in [
         catalog.ingest_exports, catalog.ingest_quarantine, catalog.normalize_times, catalog.normalize_locations,
         catalog.normalize_magnitudes, catalog.ingest_quality_report, catalog.upsert_catalog,
-        catalog.event_history, catalog.mark_aftershocks, catalog.ingest_csv_files,
+        catalog.quarantine_report, catalog.event_history, catalog.mark_aftershocks, catalog.ingest_csv_files,
         catalog.parse_export_lines, catalog.parse_export_lines_quarantine, catalog.nest_events,
         catalog.flatten_events, catalog.format_events, catalog.event_distances, catalog.filter_earthquakes,
         catalog.filter_time_range, catalog.filter_date_range, catalog.filter_radius, catalog.filter_min_magnitude,

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.operators import aftershocks, filters, shape
+from tremor.operators import aftershocks, filters, quality, shape
 from tremor.operators.quality import ingest_quality_report as quality_report
 from tremor.operators.spatial import with_distance
 from tremor.operators.versions import latest_versions, version_history, versioned_rows
@@ -100,6 +100,11 @@ def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality_report(_raw(spark, folder))
 
 
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows by network, failing field and text pattern, to trace which exporter writes which dirt."""
+    return quality.quarantine_report(_raw(spark, folder))
+
+
 def upsert_catalog(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Merge the folder's exports into the current catalog and return it: the latest version of every event id.
 

@@ -465,6 +465,21 @@ SELECT export_file, min(fetched_at) AS fetched_at, sum(copies) AS n_rows,
        sum(copies) - count(*) AS n_repeated
 FROM d GROUP BY export_file"""
 
+QUARANTINE_REPORT_SQL = f"""WITH {_TYPED},
+r AS (
+  SELECT net, export_file, fetched_at, reason,
+         CASE WHEN reason = 'time' THEN 'time' WHEN reason = 'location' AND t_latitude IS NULL THEN 'latitude'
+              WHEN reason = 'location' THEN 'longitude' WHEN t_magnitude IS NULL THEN 'mag' ELSE 'depth' END AS field,
+         time, latitude, longitude, mag, depth
+  FROM judged WHERE reason IS NOT NULL
+),
+p AS (SELECT *, coalesce(regexp_replace(CASE field WHEN 'time' THEN time WHEN 'latitude' THEN latitude WHEN 'longitude' THEN longitude
+                                        WHEN 'mag' THEN mag ELSE depth END, '[0-9]', '9', 'g'), '<null>') AS pattern FROM r)
+SELECT net, field, pattern, reason, count(*) AS n_rows, count(DISTINCT export_file) AS n_files,
+       (array_agg(export_file ORDER BY fetched_at, export_file))[1] AS first_file,
+       (array_agg(export_file ORDER BY fetched_at DESC, export_file))[1] AS last_file
+FROM p GROUP BY net, field, pattern, reason"""
+
 _LINE_TOKENS = r"string_split(regexp_replace(regexp_replace(line, '\r$', ''), ',+$', ''), ',')"
 
 PARSE_EXPORT_LINES_SQL = f"""WITH tok AS (
@@ -670,4 +685,5 @@ REFERENCE_SQL: dict[str, str] = {
     "mark_aftershocks": MARK_AFTERSHOCKS_SQL,
     "magnitude_frequency_law": MAGNITUDE_FREQUENCY_LAW_SQL,
     "forecast_backtest": FORECAST_BACKTEST_SQL,
+    "quarantine_report": QUARANTINE_REPORT_SQL,
 }
