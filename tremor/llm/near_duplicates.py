@@ -16,7 +16,7 @@ the centre can only link with one that shares half of its differences.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,8 @@ SKETCH_MISSES = 16
 
 #: Members of a table entry up to which all its remaining pairs are compared.
 PAIRED_ENTRY = 16
+#: Bytes of shingle sets that one task compares at a time, about.
+BUCKET_BYTES = 16 << 20
 
 _FAMILY = np.random.default_rng(11).integers(0, 1 << 32, (2, MINHASHES, 1), dtype=np.uint32)
 _FAMILY[0] |= np.uint32(1)
@@ -81,35 +83,61 @@ def may_link(threshold: float) -> Column:
     return sketches_agree("a.sketch", "b.sketch") & (F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n") - 1e-6)
 
 
+def few_rows(rows: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """``rows`` of a few numbers each, marked for broadcasting if there are at most ``limit`` of them."""
+    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
+
+
+def compared(pairs: DataFrame, shingles: DataFrame, compare: Callable[[Iterator[tuple]], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``compare`` to the pairs (``a``, ``b`` and ``n``, the size of b's set) with both shingle sets.
+
+    Pairs are dealt into buckets by ``b``. A bucket gets each set that it needs
+    once, so the set of a document with very many partners is not sent along
+    with every one of them. The buckets grow in number with the sets.
+    """
+    pairs = checkpointed(pairs)
+    size = 16 * (pairs.agg(F.sum("n")).first()[0] or 0)
+    pairs = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(1 + size // BUCKET_BYTES)).alias("bucket"))
+    needed = checkpointed(pairs.select("bucket", F.explode(F.array("a", "b")).alias("id")).distinct())
+    sets = shingles.join(few_rows(needed), "id")
+
+    def bucket(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        of: dict[int, set[bytes]] = {}
+        for node, shingles in zip(sets["id"], sets["shingles"]):
+            of.setdefault(node, set()).add(shingles)
+        return compare((a, b, np.frombuffer(x, np.int64), np.frombuffer(y, np.int64))
+                       for a, b in zip(pairs["a"], pairs["b"]) for x in of.get(a, ()) for y in of.get(b, ()))
+
+    return pairs.groupBy("bucket").cogroup(sets.groupBy("bucket")).applyInPandas(bucket, schema)
+
+
 def confirmed(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are alike enough."""
+    """The pairs (``a``, ``b``, ``n``) whose full shingle sets are alike enough."""
     percent = round(threshold * 100)
 
-    @F.pandas_udf("boolean")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        def one(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * shared >= percent * (len(x) + len(y) - shared)
-        return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=bool)
+    def alike(a: np.ndarray, b: np.ndarray) -> bool:
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+    def links(pairs: Iterator[tuple]) -> pd.DataFrame:
+        return pd.DataFrame([(a, b) for a, b, of_a, of_b in pairs if alike(of_a, of_b)], columns=["a", "b"], dtype="int64")
 
-    of_a, of_b = shingles.toDF("a", "set_a"), shingles.toDF("b", "set_b")
-    return pairs.join(of_a, "a").join(of_b, "b").filter(alike("set_a", "set_b")).select("a", "b")
+    return compared(pairs, shingles, links, "a long, b long")
 
 
-def differences(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
-    """The shingles that only one of a member and its centre has, and whether the two are linked."""
+def differences(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """For centres ``a`` and members ``b``, the shingles that only one of them has, and whether the two are linked."""
     percent = round(threshold * 100)
-    for batch in batches:
-        linked, found = [], []
-        for centre, member in zip(batch["set_a"], batch["set_b"]):
-            centre, member = np.frombuffer(centre, np.int64), np.frombuffer(member, np.int64)
-            differ = np.setxor1d(centre, member, assume_unique=True)
-            shared = (len(centre) + len(member) - len(differ)) // 2
-            linked.append(100 * shared >= percent * (shared + len(differ)))
-            found.append(differ)
-        yield pd.DataFrame({"centre": batch["a"], "id": batch["b"], "centre_n": [len(c) // 8 for c in batch["set_a"]],
-                            "linked": linked, "differ": found})
+
+    def differ(pairs: Iterator[tuple]) -> pd.DataFrame:
+        rows = []
+        for a, b, centre, member in pairs:
+            apart = np.setxor1d(centre, member, assume_unique=True)
+            shared = (len(centre) + len(member) - len(apart)) // 2
+            rows.append((a, b, len(centre), 100 * shared >= percent * (shared + len(apart)), apart))
+        return pd.DataFrame(rows, columns=["centre", "id", "centre_n", "linked", "differ"])
+
+    return compared(pairs, shingles, differ, "centre long, id long, centre_n int, linked boolean, differ array<long>")
 
 
 def pairs_by_differences(told: DataFrame, about: DataFrame, threshold: float) -> DataFrame:
@@ -140,7 +168,7 @@ def pairs_by_differences(told: DataFrame, about: DataFrame, threshold: float) ->
     needed = F.col("d_a") + F.col("d") - (F.col("n_a") + F.col("n_b")) * ratio
     return (apart.join(telling, ["centre", "shingle"]).filter("root_a <> root")
             .filter(2 * (F.col("d") - F.col("at")) >= needed - 1e-6).filter(sketches_agree("sketch_a", "sketch_b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.greatest("n_a", "n_b").alias("n")))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -169,10 +197,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     centres = members.groupBy("key").agg(F.max("met").alias("met"), F.max_by("b", F.struct("met", "b.id")).alias("a"))
     members = checkpointed(members.drop("met").join(centres, "key"))
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("b.id").distinct(), "id")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(few_rows(checkpointed(members.select("b.id").distinct())), "id")
     shingles = checkpointed(texts.mapInPandas(lambda batches: shingle_tables(batches, width), "id long, shingles binary"))
-    pair = [F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")]
-    first = members.filter("a.id <> b.id").filter(may_link(threshold)).select(*pair).distinct()
+    first = checkpointed(members.filter("a.id <> b.id").filter(may_link(threshold))
+                         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "b.n").distinct())
     links = checkpointed(confirmed(first, shingles, threshold))
 
     roots = connected_components(links)
@@ -182,7 +210,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     mixed = checkpointed(placed.join(split, "key").select("key", "count", "met", F.col("a.id").alias("centre"), "b", "root"))
     few = mixed.filter(F.col("count") <= PAIRED_ENTRY).select("key", "b", "root")
     small = (few.select("key", F.col("b").alias("a"), F.col("root").alias("root_a")).join(few, "key")
-             .filter("root_a < root").filter(may_link(threshold)).select(*pair))
+             .filter("root_a < root").filter(may_link(threshold))
+             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), F.greatest("a.n", "b.n").alias("n")))
 
     # A table entry takes the best centre that its own centre is known to be related to, and so on once more.
     of_centre = roots.toDF("centre", "centre_root")
@@ -190,11 +219,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     better = (many.join(of_centre, "centre", "left").filter(F.coalesce("centre_root", "centre") == F.col("root")).groupBy(F.col("b.id").alias("id"))
               .agg(F.max_by("centre", F.struct("met", "centre")).alias("next")))
     better = better.join(better.toDF("next", "best"), "next", "left").select(F.col("id").alias("centre"), F.coalesce("best", "next").alias("a"))
-    related = many.join(better, "centre").select("a", F.col("b.id").alias("b")).filter("a <> b").distinct()
-    told = checkpointed(related.join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b").mapInPandas(
-        lambda batches: differences(batches, threshold), "centre long, id long, centre_n int, linked boolean, differ array<long>"))
+    related = many.join(better, "centre").select("a", F.col("b.id").alias("b"), "b.n").filter("a <> b").distinct()
+    told = checkpointed(differences(related, shingles, threshold))
     large = pairs_by_differences(told, many.select("b.id", "b.n", "b.sketch", "root").distinct(), threshold)
-    rest = small.union(large).distinct().join(first, ["a", "b"], "left_anti")
+    known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = small.union(large).distinct().join(known, ["a", "b"], "left_anti")
     to_centre = told.filter("linked").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
     more = checkpointed(confirmed(rest, shingles, threshold).union(to_centre))
     if not more.isEmpty():
