@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tremor.llm.components import connected_components
 from tremor.llm.frames import ship_package
 from tremor.llm.shingles import shingle_hashes
+from tremor.operators.spatial import fits
 from tremor.session import checkpointed
 
 #: Groups in each collection, and minhashes in a group. At similarity 0.8 a pair shares no key once in 14,000 times.
@@ -37,6 +38,8 @@ SKETCH_MISSES = 16
 
 #: Members of a table entry up to which all its remaining pairs are compared.
 PAIRED_ENTRY = 16
+#: Tasks that a centre's members are spread over.
+GROUP_PARTS = 32
 #: Bytes of shingle sets that one task compares at a time, about.
 BUCKET_BYTES = 16 << 20
 
@@ -85,7 +88,7 @@ def may_link(threshold: float) -> Column:
 
 def few_rows(rows: DataFrame, limit: int = 1_000_000) -> DataFrame:
     """``rows`` of a few numbers each, marked for broadcasting if there are at most ``limit`` of them."""
-    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
+    return F.broadcast(rows) if fits(rows, limit) else rows
 
 
 def compared(pairs: DataFrame, shingles: DataFrame, compare: Callable[[Iterator[tuple]], pd.DataFrame], schema: str) -> DataFrame:
@@ -152,11 +155,14 @@ def pairs_by_differences(told: DataFrame, about: DataFrame, threshold: float) ->
     """
     ratio = (1 - threshold) / (1 + threshold)
     # Differences of more than a twentieth of a centre's members: at most twenty times as many as a member has.
-    members = told.groupBy("centre").agg(F.count(F.lit(1)).alias("members"))
+    members = few_rows(checkpointed(told.groupBy("centre").agg(F.count(F.lit(1)).alias("members"))))
     common = (told.select("centre", F.explode("differ").alias("shingle")).groupBy("centre", "shingle").count()
               .join(members, "centre").filter("20 * count > members").groupBy("centre")
               .agg(F.transform(F.sort_array(F.collect_list(F.struct("count", "shingle"))), lambda s: s["shingle"]).alias("common")))
-    known = told.join(common, "centre", "left").join(about, "id").withColumn("d", F.size("differ"))
+    # The members of a large group are spread over several tasks.
+    common = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+    known = (told.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(GROUP_PARTS)).cast("int")).join(common, ["centre", "part"], "left")
+             .join(about, "id").withColumn("d", F.size("differ")))
     common = F.coalesce("common", F.slice("differ", 1, 0))
     ordered = F.concat(F.array_except("differ", common), F.array_intersect(common, "differ"))
     shared = (F.col("d") + (F.col("centre_n") - F.col("n")) * ratio) / 2
