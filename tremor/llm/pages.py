@@ -31,11 +31,13 @@ MAX_RANGES = 4096
 #: Elements without closing tags.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the article.
-_ASIDE = set("head script style template noscript nav header footer aside form button select textarea svg iframe "
+_ASIDE = set("script style template noscript title nav header footer aside button select textarea svg iframe "
              "object audio video canvas dialog menu".split())
+#: Elements that may stand in ``head``, whose end tag may be left out: any other one ends it.
+_HEAD = set("head title base link meta style script noscript template".split())
 #: Elements that run on in the line they stand in.
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-              "strike strong sub sup time tt u var wbr img".split())
+              "strike strong sub sup time tt u var wbr img br".split())
 #: Words in class, id or role that name a part around the article.
 _NAMED_ASIDE = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar|"
@@ -56,6 +58,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, bool, bool, tuple[int, ...], int]] = []
         self.open: list[tuple[str, bool, bool, tuple[int, ...], int]] = []
         self.inserts: list[bool] = []  # for each named part, whether its name is one of comments, adverts and forms
+        self.forms: set[int] = set()  # the named parts that are forms
         self.articles: list[tuple[int, ...]] = [()]  # the named parts around each article; number 0 is none
         self.text: list[str] = []
 
@@ -68,6 +71,10 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self.end_line()
+        elif tag == "br":
+            self.text.append(" ")
+        if tag not in _HEAD and any(element[0] == "head" for element in self.open):
+            self.handle_endtag("head")
         if tag in _VOID:
             return
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
@@ -76,13 +83,17 @@ class _Lines(HTMLParser):
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         inside = article or tag in ("article", "main") or bool(named and _MAIN.search(named))
         # A heading block inside the article belongs to it.
-        around = tag in _ASIDE and not (article and tag == "header")
+        around = tag in _ASIDE and not (article and tag == "header") or tag == "head"
         if named and tag not in ("html", "body"):
             insert = bool(_NAMED_INSERT.search(named))
             names = {m[0].lower() for m in _NAMED_ASIDE.finditer(named)} - ({"header"} if article else set())
             if insert or names and all(element[0] != "article" for element in self.open):
                 parts = (*parts, len(self.inserts))
                 self.inserts.append(insert)
+        if tag == "form":  # some sites wrap the whole page in one
+            self.forms.add(len(self.inserts))
+            parts = (*parts, len(self.inserts))
+            self.inserts.append(False)
         if tag in ("article", "main") and (tag == "article" or not article):
             number = len(self.articles)
             self.articles.append(parts)
@@ -94,6 +105,8 @@ class _Lines(HTMLParser):
         The article is the longest one marked, if possible outside comments
         and adverts; without a mark it is the page. A part with over half of
         its text holds it too, unless named after comments, adverts or forms.
+        A form holds it only if it wraps the marked article or most of an
+        unmarked page.
         """
         texts, held = Counter(), Counter()
         for line, _, aside, parts, number in self.lines:
@@ -102,7 +115,8 @@ class _Lines(HTMLParser):
                 held.update({(number, part): len(line) for part in parts})
         article = max((n for n in texts if n), default=0,
                       key=lambda n: (not any(self.inserts[p] for p in self.articles[n]), texts[n]))
-        most = {p for (n, p), size in held.items() if n == article and 2 * size > texts[n] and not self.inserts[p]}
+        most = {p for (n, p), size in held.items()
+                if n == article and 2 * size > texts[n] and not self.inserts[p] and not (n and p in self.forms)}
         return most.union(self.articles[article])
 
     def handle_endtag(self, tag: str) -> None:
