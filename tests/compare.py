@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["quake_rows", "feed_lines", "lookup_requests", "hotspot_requests", "forecast_requests",
-          "magnitude_points"]
+          "magnitude_points", "network_reports", "addresses", "gazetteer"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

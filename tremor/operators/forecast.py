@@ -80,6 +80,20 @@ def count_in_circles(catalog: DataFrame, circles: DataFrame, key: str = "request
     )
 
 
+def thresholds_in_circles(catalog: DataFrame, circles: DataFrame, thresholds: list[float], key: str) -> DataFrame:
+    """``key, min_magnitude, n_events`` for every circle and distinct threshold, 0 when nothing matches.
+
+    Each earthquake meets each circle once, however many thresholds there are.
+    """
+    levels = sorted({float(t) for t in thresholds})
+    m = F.col("magnitude")
+    quakes = filter_min_magnitude(filter_earthquakes(catalog), levels[0]).where(~F.isnan(m)).select("latitude", "longitude", "magnitude")
+    counts = F.array(*[F.struct(F.lit(t).alias("min_magnitude"), F.count_if(m >= t).alias("n_events")) for t in levels])
+    counted = join_circles(quakes, circles).groupBy(key).agg(counts.alias("counts"))
+    none = F.array(*[F.struct(F.lit(t).alias("min_magnitude"), F.lit(0).cast("long").alias("n_events")) for t in levels])
+    return circles.select(key).join(counted, key, "left").select(key, F.inline(F.coalesce("counts", none)))
+
+
 def thresholds_in_circle(catalog: DataFrame, lat: float, lon: float, radius_km: float,
                          thresholds: list[float]) -> DataFrame:
     """``min_magnitude, n_events`` for each distinct threshold, in one pass over the circle.

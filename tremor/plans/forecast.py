@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tremor.functions.geo import lat_band, lon_cell
 from tremor.operators import filters, forecast, places
-from tremor.operators.forecast import CATALOG_YEARS, count_in_circles, exceedance_probability
+from tremor.operators.addresses import place_addresses
+from tremor.operators.forecast import CATALOG_YEARS, count_in_circles, exceedance_probability, thresholds_in_circles
 from tremor.operators.spatial import join_circles
 from tremor.operators.validation import (
     check_request,
@@ -24,7 +25,7 @@ from tremor.operators.validation import (
     valid_requests,
     validate_forecast_requests as mark_forecast_requests,
 )
-from tremor.session import checkpointed, use_utc
+from tremor.session import checkpointed, scratch_path, use_utc
 from tremor.sources.tables import days_span, load_catalog, read_table
 
 SAMPLE_FORECAST = dict(latitude=57.318, longitude=-154.902, radius_km=50.0, min_magnitude=4.0, years=5)
@@ -77,6 +78,26 @@ def forecast_by_magnitude(spark: SparkSession, folder: str, latitude: float = SA
                         "probability")
 
 
+def forecast_by_address(spark: SparkSession, folder: str, radius_km: float = SAMPLE_FORECAST["radius_km"],
+                        years: int = SAMPLE_FORECAST["years"], thresholds: tuple[float, ...] = SAMPLE_THRESHOLDS) -> DataFrame:
+    """The chance of an earthquake of each magnitude around the town of every address.
+
+    Addresses whose town is unknown or ambiguous are written, with that
+    reason, into a new folder beside the checkpoints.
+    """
+    use_utc(spark)
+    for t in thresholds:
+        check_request(forecast_rules(), latitude=0.0, longitude=0.0, radius_km=radius_km, min_magnitude=t, years=years)
+    placed = checkpointed(place_addresses(read_table(spark, folder, "addresses"), read_table(spark, folder, "gazetteer")))
+    placed.where("reason IS NOT NULL").select("address_id", "reason").write.parquet(f"{scratch_path(spark, 'addresses')}/unanswered")
+    answered = placed.where("reason IS NULL")
+    towns = answered.select("place_id", F.col("latitude").alias("c_latitude"), F.col("longitude").alias("c_longitude"),
+                            F.lit(float(radius_km)).alias("c_radius_km")).distinct()
+    rated = exceedance_probability(thresholds_in_circles(load_catalog(spark, folder), towns, list(thresholds), "place_id"), int(years))
+    return answered.select("address_id", "place_id").join(rated, "place_id").select(
+        "address_id", "place_id", "min_magnitude", "n_events", "annual_rate", "probability")
+
+
 def validate_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast requests, each marked with the first rule it breaks."""
     return mark_forecast_requests(read_table(spark, folder, "forecast_requests"))

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremor.operators import model as m
-from tremor.operators import stats
+from tremor.operators import nearest, stats
+from tremor.operators.filters import filter_earthquakes
 from tremor.operators.validation import (
     check_request,
     magnitude_point_rules,
     valid_requests,
     validate_magnitude_points as mark_points,
 )
+from tremor.operators.versions import latest_versions, versioned_rows
 from tremor.session import scratch_path, use_utc
-from tremor.sources.tables import load_catalog, read_table
+from tremor.sources.tables import load_catalog, read_raw_exports, read_table
 
 SAMPLE_POINT = dict(latitude=67.5132, longitude=-160.9215, depth_km=700.0)
 SAMPLE_BAND = (-1.0, 1.0)
@@ -180,6 +182,14 @@ def validate_magnitude_points(spark: SparkSession, folder: str) -> DataFrame:
     return mark_points(read_table(spark, folder, "magnitude_points"))
 
 
+def nearest_earthquakes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest earthquakes of every valid point, to judge its predicted magnitude by."""
+    use_utc(spark)
+    current = latest_versions(versioned_rows(read_raw_exports(spark, folder)))
+    points = valid_requests(read_table(spark, folder, "magnitude_points"), magnitude_point_rules())
+    return nearest.nearest_earthquakes(filter_earthquakes(current), points, k)
+
+
 def batch_predict_magnitude(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Score every valid point of ``magnitude_points`` with one saved fit of the model."""
     model, _, _ = fit(spark, folder)

@@ -430,6 +430,32 @@ best AS (SELECT * FROM pairs WHERE distance_km <= km
          QUALIFY row_number() OVER (PARTITION BY id ORDER BY magnitude DESC, event_time, mainshock_id) = 1)
 SELECT q.*, best.mainshock_id, best.distance_km FROM q LEFT JOIN best USING (id)"""
 
+NEAREST_EARTHQUAKES_SQL = f"""WITH current AS ({UPSERT_CATALOG_SQL}),
+p AS (SELECT request_id, latitude, longitude FROM magnitude_points
+      WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND depth_km BETWEEN 0 AND 700),
+d AS (SELECT p.request_id, q.id, q.event_time, q.magnitude, q.depth_km,
+             round({_dist('p.latitude', 'p.longitude', 'q.latitude', 'q.longitude')}, 3) AS distance_km
+      FROM p, current q WHERE q.event_type = 'earthquake')
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY distance_km, id) AS rank,
+       id, event_time, magnitude, depth_km, distance_km FROM d QUALIFY rank <= 5"""
+
+_TOWN_KEY = "trim(regexp_replace(lower(strip_accents({0})), '\\s+', ' ', 'g'))"
+FORECAST_BY_ADDRESS_SQL = f"""WITH {_TYPED},
+a AS (SELECT address_id, string_split(address, ',') AS parts FROM addresses),
+g AS (SELECT place_id, latitude, longitude, {_TOWN_KEY.format('name')} AS town, {_TOWN_KEY.format('region')} AS region FROM gazetteer
+      WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+placed AS (SELECT address_id, min(place_id) AS place_id
+           FROM a JOIN g ON {_TOWN_KEY.format('parts[-2]')} = town AND {_TOWN_KEY.format('parts[-1]')} = region
+           WHERE len(parts) > 1 GROUP BY address_id HAVING count(*) = 1),
+towns AS (SELECT DISTINCT place_id, latitude, longitude FROM placed JOIN g USING (place_id)),
+near AS (SELECT place_id, magnitude FROM towns t JOIN quakes q ON q.magnitude >= 4.0
+         AND {_dist('t.latitude', 't.longitude', 'q.latitude', 'q.longitude')} <= 50.0),
+m AS (SELECT unnest([4.0, 4.5, 5.0, 6.0])::DOUBLE AS min_magnitude),
+n AS (SELECT t.place_id, m.min_magnitude, count(near.magnitude) AS n_events
+      FROM towns t CROSS JOIN m LEFT JOIN near ON near.place_id = t.place_id AND near.magnitude >= m.min_magnitude GROUP BY ALL)
+SELECT address_id, place_id, min_magnitude, n_events, n_events / 11.0 AS annual_rate,
+       1 - exp(-(n_events / 11.0) * 5) AS probability FROM placed JOIN n USING (place_id)"""
+
 MAGNITUDE_FREQUENCY_LAW_SQL = f"""WITH {_TYPED},
 p AS (SELECT place, count(*) AS n_events, avg(magnitude) AS mean_magnitude, max(magnitude) AS most FROM quakes
       WHERE place IS NOT NULL AND magnitude >= 2.5 GROUP BY place),
@@ -686,4 +712,6 @@ REFERENCE_SQL: dict[str, str] = {
     "magnitude_frequency_law": MAGNITUDE_FREQUENCY_LAW_SQL,
     "forecast_backtest": FORECAST_BACKTEST_SQL,
     "quarantine_report": QUARANTINE_REPORT_SQL,
+    "nearest_earthquakes": NEAREST_EARTHQUAKES_SQL,
+    "forecast_by_address": FORECAST_BY_ADDRESS_SQL,
 }
