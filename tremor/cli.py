@@ -36,6 +36,7 @@ JOBS = {
         forecast.annual_rate, forecast.forecast_probability, forecast.forecast_by_magnitude,
         forecast.batch_forecast, forecast.hotspot_forecast, forecast.forecast_grid,
         forecast.place_exceedance_probability, forecast.magnitude_frequency_law, forecast.forecast_backtest,
+        forecast.forecast_by_address, magnitude.nearest_earthquakes,
         forecast.validate_forecast_requests,
         magnitude.magnitude_features, magnitude.train_test_split, magnitude.fit_magnitude_model,
         magnitude.training_summary, magnitude.score_holdout, magnitude.holdout_residuals,

@@ -77,17 +77,21 @@ def nearest_earthquakes(quakes: DataFrame, points: DataFrame, k: int = 5) -> Dat
     place = ["p_latitude", "p_longitude"]
     asked = points.select("request_id", F.col("latitude").alias("p_latitude"), F.col("longitude").alias("p_longitude"))
     left = asked.select(*place).distinct().withColumns(_position(*place)).withColumns({f"in_{c}": F.lit(0) for c in cells})
+    few_cells = fits(smallest, BROADCAST_CELL_ROWS)  # no level has more
     level = LEVELS
     while level:
         level -= 1
         counts = smallest.groupBy(*_cell(level)).agg(F.sum("n").alias("n")).withColumns({f"in_{c}": F.shiftright(c, 2) for c in cells})
         near, far = _to_cell(level)
-        met = left.drop("n").join(_few(counts), [f"in_{c}" for c in cells]).withColumns({"near": near, "far": far})
+        met = left.drop("n").join(F.broadcast(counts) if few_cells else counts, [f"in_{c}" for c in cells]).withColumns({"near": near, "far": far})
         # Within this distance lie k earthquakes for certain.
         met = met.withColumn("sure", F.sum("n").over(Window.partitionBy(*place).orderBy("far")) >= k)
         met = met.withColumn("reach", F.min(F.when(F.col("sure"), F.col("far"))).over(Window.partitionBy(*place)))
-        left = checkpointed(met.where(F.col("reach").isNull() | (F.col("near") <= F.col("reach") + TIE_KM))
-                            .select(*place, *_AXES, "n", *[F.col(c).alias(f"in_{c}") for c in cells]))
+        left = (met.where(F.col("reach").isNull() | (F.col("near") <= F.col("reach") + TIE_KM))
+                .select(*place, *_AXES, "n", *[F.col(c).alias(f"in_{c}") for c in cells]))
+        if level % 2:
+            continue
+        left = checkpointed(left)
         most = left.groupBy(*place).agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
         if not most or most <= ENOUGH * k:
             break
