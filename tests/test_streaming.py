@@ -155,6 +155,21 @@ def test_text_line_stream(spark, odd, tmp_path):
     assert same(quarantine, batch.quarantine)
 
 
+def test_forecasts_of_fewer_requests_than_partitions(spark, odd, odd_exports, tmp_path):
+    raw, pdf, files = odd_exports
+    work = str(tmp_path)
+    requests = valid_requests(read_table(spark, odd, "forecast_requests"), forecast_rules()).orderBy("request_id").limit(1)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for counts too large to broadcast
+    try:
+        run_in_two_legs(spark, pdf, files, work,
+                        lambda s, c: jobs.start_forecast_table(s, requests, f"{work}/forecast", c))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    expected = forecast.batch_forecast(spark, odd).join(requests, "request_id", "left_semi")
+    assert same(jobs.read_table(spark, f"{work}/forecast", jobs.FORECAST_SCHEMA), expected)
+
+
 def test_replayed_batches_do_not_add_rows(spark, tmp_path):
     from tremor.streaming.tables import BatchFolders, Snapshots
 
