@@ -177,6 +177,17 @@ def pairs_by_differences(told: DataFrame, about: DataFrame, threshold: float) ->
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.greatest("n_a", "n_b").alias("n")))
 
 
+def pairs_not_met(candidates: DataFrame, met: DataFrame) -> DataFrame:
+    """Each pair (``a`` < ``b``, ``n``) of ``candidates`` once, without those that ``met`` holds in either order.
+
+    A pair has a row for every table entry that it shares, up to a hundred. One
+    aggregate merges them before they are moved, and leaves out the met ones.
+    """
+    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n", F.lit(True).alias("met"))
+    return (candidates.select("a", "b", "n", F.lit(False).alias("met")).union(met).groupBy("a", "b")
+            .agg(F.max("n").alias("n"), F.max("met").alias("met")).filter("NOT met").drop("met"))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row for each row of ``docs`` (columns ``doc_id``, ``text``) with its group of near-duplicates.
 
@@ -228,8 +239,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     related = many.join(better, "centre").select("a", F.col("b.id").alias("b"), "b.n").filter("a <> b").distinct()
     told = checkpointed(differences(related, shingles, threshold))
     large = pairs_by_differences(told, many.select("b.id", "b.n", "b.sketch", "root").distinct(), threshold)
-    known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = small.union(large).distinct().join(known, ["a", "b"], "left_anti")
+    rest = pairs_not_met(small.union(large), first)
     to_centre = told.filter("linked").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
     more = checkpointed(confirmed(rest, shingles, threshold).union(to_centre))
     if not more.isEmpty():
