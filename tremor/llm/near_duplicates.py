@@ -40,6 +40,8 @@ SKETCH_MISSES = 16
 PAIRED_ENTRY = 16
 #: Tasks that a centre's members are spread over.
 GROUP_PARTS = 32
+#: Slots of a parity sketch of differences. It rules out pairs of texts of up to some 500 words; longer ones pass it.
+SLOTS = 256
 #: Bytes of shingle sets that one task compares at a time, about.
 BUCKET_BYTES = 16 << 20
 
@@ -128,8 +130,17 @@ def confirmed(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFr
     return compared(pairs, shingles, links, "a long, b long")
 
 
+def slot_parity(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each slot, set where an odd number of ``hashes`` falls, as 64-bit words.
+
+    What two sets share cancels out, so their bits differ in no more slots than the sets have shingles apart.
+    """
+    slots = np.bincount((hashes.view(np.uint64) >> np.uint64(56)).astype(np.int64), minlength=SLOTS) & 1
+    return np.packbits(slots.astype(bool)).view(np.int64)
+
+
 def differences(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """For centres ``a`` and members ``b``, the shingles that only one of them has, and whether the two are linked."""
+    """For centres ``a`` and members ``b``, the shingles that only one of them has, their parity, and whether the two are linked."""
     percent = round(threshold * 100)
 
     def differ(pairs: Iterator[tuple]) -> pd.DataFrame:
@@ -137,10 +148,10 @@ def differences(pairs: DataFrame, shingles: DataFrame, threshold: float) -> Data
         for a, b, centre, member in pairs:
             apart = np.setxor1d(centre, member, assume_unique=True)
             shared = (len(centre) + len(member) - len(apart)) // 2
-            rows.append((a, b, len(centre), 100 * shared >= percent * (shared + len(apart)), apart))
-        return pd.DataFrame(rows, columns=["centre", "id", "centre_n", "linked", "differ"])
+            rows.append((a, b, len(centre), 100 * shared >= percent * (shared + len(apart)), apart, slot_parity(apart)))
+        return pd.DataFrame(rows, columns=["centre", "id", "centre_n", "linked", "differ", "parity"])
 
-    return compared(pairs, shingles, differ, "centre long, id long, centre_n int, linked boolean, differ array<long>")
+    return compared(pairs, shingles, differ, "centre long, id long, centre_n int, linked boolean, differ array<long>, parity array<long>")
 
 
 def pairs_by_differences(told: DataFrame, about: DataFrame, threshold: float) -> DataFrame:
@@ -151,7 +162,11 @@ def pairs_by_differences(told: DataFrame, about: DataFrame, threshold: float) ->
     r = (1 - t) / (1 + t), while ``a`` differs by more from the centre. So they must
     share at least (d of a + d of b - s * r) / 2 differences, which is over half
     of those of ``b``. Hence one of the first half of b's differences, the rarest in
-    front, is shared, and enough of them follow it.
+    front, is shared, and enough of them follow it in either list.
+
+    Members of a large group share single differences with very many others. The
+    parities of two members show that most of those are too far apart to link,
+    before a row is made of them.
     """
     ratio = (1 - threshold) / (1 + threshold)
     # Differences of more than a twentieth of a centre's members: at most twenty times as many as a member has.
@@ -167,13 +182,19 @@ def pairs_by_differences(told: DataFrame, about: DataFrame, threshold: float) ->
     ordered = F.concat(F.array_except("differ", common), F.array_intersect(common, "differ"))
     shared = (F.col("d") + (F.col("centre_n") - F.col("n")) * ratio) / 2
     first = F.col("d") - F.greatest(F.floor(shared + 1e-6), F.lit(0)).cast("int")
-    telling = known.select("centre", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"), "root", "d", F.posexplode(F.slice(ordered, F.lit(1), F.greatest(first, F.lit(0)))).alias("at", "shingle"))
-    apart = known.filter("NOT linked").select(
-        "centre", F.explode("differ").alias("shingle"), F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"),
-        F.col("root").alias("root_a"), F.col("d").alias("d_a"))
-    needed = F.col("d_a") + F.col("d") - (F.col("n_a") + F.col("n_b")) * ratio
-    return (apart.join(telling, ["centre", "shingle"]).filter("root_a <> root")
-            .filter(2 * (F.col("d") - F.col("at")) >= needed - 1e-6).filter(sketches_agree("sketch_a", "sketch_b"))
+    known = known.withColumn("ordered", ordered)
+    about_b = [F.col(c).alias(f"{c}_b") for c in ("n", "sketch", "parity", "root", "d")]
+    telling = known.select("centre", F.col("id").alias("b"), *about_b,
+                           F.posexplode(F.slice("ordered", F.lit(1), F.greatest(first, F.lit(0)))).alias("at_b", "shingle"))
+    # The two are at most n * (1 - t) / t apart, and as many of a's differences at most are not shared.
+    about_a = [F.col(c).alias(f"{c}_a") for c in ("n", "sketch", "parity", "root", "d")]
+    apart = (known.filter("NOT linked").select("centre", F.col("id").alias("a"), *about_a, F.posexplode("ordered").alias("at_a", "shingle"))
+             .filter(F.col("at_a") * threshold <= F.col("n_a") * (1 - threshold) + 1e-6))
+    most = (F.col("n_a") + F.col("n_b")) * ratio + 1e-6
+    rest = F.least(F.col("d_a") - F.col("at_a"), F.col("d_b") - F.col("at_b"))
+    odd = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(SLOTS // 64))
+    return (apart.join(telling, ["centre", "shingle"]).filter("root_a <> root_b")
+            .filter(F.col("d_a") + F.col("d_b") - 2 * rest <= most).filter(odd <= most).filter(sketches_agree("sketch_a", "sketch_b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.greatest("n_a", "n_b").alias("n")))
 
 
